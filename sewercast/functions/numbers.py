@@ -16,8 +16,8 @@ def to_count(c: Column | str) -> Column:
     ``'12.0'`` and ``'12.9'`` give 12; empty text, ``'NA'``, other non-numbers
     and values outside the 32-bit range give null.
     """
-    as_double = F.try_cast(F.trim(_col(c)), "double")
-    return F.try_cast(as_double, "int")
+    as_double = F.trim(_col(c)).try_cast("double")
+    return as_double.try_cast("int")
 
 
 def try_parse_int(c: Column | str) -> Column:
@@ -26,7 +26,7 @@ def try_parse_int(c: Column | str) -> Column:
     ``'12.0'`` gives null, as a strict integer parser would.
     """
     text = F.trim(_col(c))
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), F.try_cast(text, "int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
 def log_positive(c: Column | str) -> Column:

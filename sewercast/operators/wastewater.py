@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sewercast.functions.aggregates import all_present
 from sewercast.functions.dates import epiweek, relative_week, yearday
 from sewercast.functions.numbers import log_positive
-from sewercast.operators.joins import broadcast_if_bounded
+from sewercast.operators.joins import broadcast_if_bounded, materialized_dimension
 
 # Pathogen and gene names kept for the SARS-CoV-2 series, compared exactly
 # after trimming: "N1", "n" and "SARS-CoV-2" are not kept.
@@ -79,7 +79,7 @@ def _weights(samples: DataFrame, keys: list[str]) -> DataFrame:
     totals = samples.groupBy(*keys).agg(
         F.when(all_present("population_served"), F.sum("population_served")).alias("total_pop")
     )
-    weighted = samples.join(broadcast_if_bounded(totals), keys, "inner")
+    weighted = samples.join(materialized_dimension(totals), keys, "inner")
     pop_weight = F.try_divide(F.col("population_served"), F.col("total_pop"))
     return weighted.select(
         "result_id", "county", "date", "population_served", "total_pop",

@@ -53,3 +53,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for ``name``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/sewercast-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder the jobs write their tables and exports under.
+
+    ``sewercast.output.dir`` when the session sets it, else a fixed folder
+    under the checkpoint root, so reruns replace earlier output.
+    """
+    configured = spark.conf.get("sewercast.output.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return f"{checkpoint_root(spark).rstrip('/')}/sewercast-output"

@@ -96,5 +96,5 @@ def parse_problems(lab_raw: DataFrame, hosp_raw: DataFrame) -> DataFrame:
                    parse_mixed_dates("sample_collect_date"))
     hosp_date = problems(hosp_raw, "hosp_reports", "row_no", "todays_date", parse_mdy("todays_date"))
     hosp_count = problems(hosp_raw, "hosp_reports", "row_no", "hospitalized_covid_confirmed_patients",
-                          F.try_cast(F.trim(F.col("hospitalized_covid_confirmed_patients")), "double"))
+                          F.trim(F.col("hospitalized_covid_confirmed_patients")).try_cast("double"))
     return lab.unionByName(hosp_date).unionByName(hosp_count)
