@@ -1,0 +1,84 @@
+"""Keyed change log: the table sink of the streaming jobs.
+
+Each micro-batch writes the rows it changed into its own partition
+``batch=<id>`` of the log, replacing whatever an earlier attempt of the same
+batch wrote.  A batch replayed after a restart therefore leaves the log as it
+was, and nothing is counted twice.  The current table is read back as the
+newest row per key: by batch id for running aggregates, whose every update
+carries the key's full value, or by a version column such as an arrival time.
+
+Reading the newest row per key is a ``max`` over a struct led by the version,
+which Spark combines map-side: a key updated in many batches costs one
+partial aggregate per task, not a sort of all its versions.  The log grows
+with the number of batches times the keys each one touches; folding old
+batches into one partition is left to a maintenance job.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
+
+from sewercast.session import output_root
+
+BATCH_COLUMN = "batch"
+
+
+def stream_location(spark: SparkSession, name: str, source_dir: str) -> str:
+    """Folder holding one stream's checkpoint, change log and tables.
+
+    Keyed by the job name and the landing folder it reads, so the same job
+    over another folder never resumes from this one's progress, while a
+    rerun over the same folder picks up where the last one stopped.
+    """
+    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{output_root(spark)}/streams/{name}/{tag}"
+
+
+def write_changes(changes: DataFrame, batch_id: int, log_path: str) -> None:
+    """Store one micro-batch's changed rows as partition ``batch=<id>``,
+    replacing an earlier attempt of the same batch."""
+    changes.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+
+
+def read_changes(spark: SparkSession, log_path: str, schema: StructType,
+                 upto: int | None = None) -> DataFrame:
+    """All stored change rows with their ``batch`` column, optionally only
+    those of batches up to ``upto``.  An absent log reads as empty."""
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        fields = list(schema.fields) + [StructField(BATCH_COLUMN, LongType(), True)]
+        return spark.createDataFrame([], StructType(fields))
+    log = log.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= F.lit(int(upto)))
+    return log.select(*schema.fieldNames(), BATCH_COLUMN)
+
+
+def newest_per_key(changes: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
+    """One row per key: the change with the largest ``version`` columns.
+
+    Columns other than the keys come back in their original order, version
+    columns included.  Rows equal in key and version must be identical.
+    """
+    rest = [c for c in changes.columns if c not in keys]
+    ordered = version + [c for c in rest if c not in version]
+    grouped = changes.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_v"))
+    return grouped.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in rest])
+
+
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over everything that has landed, then stop.
+
+    The checkpoint records which files each batch read and the running
+    state, so the next call starts after the last committed batch; a batch
+    that failed before its commit is run again with the same id.
+    """
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
