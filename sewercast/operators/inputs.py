@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sewercast.functions.dates import parse_iso_date
-from sewercast.operators.joins import broadcast_if_bounded
+from sewercast.operators.joins import broadcast_if_bounded, materialized_rows
 from sewercast.operators.series import hospital_daily, hospital_date_bounds
 
 # Initial-state rule: from the first hospital count H, the total infected is
@@ -109,11 +109,13 @@ def launch_inputs(hosp: DataFrame, ww: DataFrame, launches: DataFrame) -> DataFr
     """
     resolved = resolve_launches(hosp, launches)
     hs = launch_hospital_series(hosp, resolved)
-    hosp_arrays = hs.groupBy("launch_id", "county", "given_start", "given_end").agg(
+    # One row per launch, read three times (size check, window join, final
+    # join): stored once so the hospital side is computed once.
+    hosp_arrays = materialized_rows(hs.groupBy("launch_id", "county", "given_start", "given_end").agg(
         _sorted_values("date", "hospitalizations", "obstimes_hosp").alias("_h"),
         F.min("date").alias("first_obs"),
         F.max("date").alias("last_obs"),
-    )
+    ))
     windows = hosp_arrays.select(
         "launch_id", "county",
         F.coalesce("given_start", "first_obs").alias("ww_start"),

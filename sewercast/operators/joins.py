@@ -24,6 +24,13 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialized_rows(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder, its lineage
+    cut, for a derived table that several later steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialized_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Materialize a derived dimension (an aggregate of the facts) once in the
     checkpoint folder, then broadcast it if its row count is within bounds.
