@@ -60,6 +60,17 @@ def is_covid_sample(target: Column | str = "pcr_target", gene: Column | str = "p
     return (t == COVID_TARGET) & g.isin(*COVID_GENES)
 
 
+def covid_scan_filter(lab_raw: DataFrame) -> DataFrame:
+    """Raw lab rows that can still be SARS-CoV-2 samples, before cleaning.
+
+    Implied by the exact test on trimmed text, so it drops nothing the
+    sample filter would keep; stated on the raw columns it reaches the
+    Parquet scan, which can skip row groups whose dictionary lacks the
+    pathogen name.
+    """
+    return lab_raw.where(F.col("pcr_target").contains(COVID_TARGET) & F.col("pcr_gene_target").isNotNull())
+
+
 def covid_samples(lab: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """SARS-CoV-2 N-gene samples with county and a parsed date.
 

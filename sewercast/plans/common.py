@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sewercast.operators.hospital import hospital_table
-from sewercast.operators.wastewater import covid_samples, daily_weighted_conc
+from sewercast.operators.wastewater import covid_samples, covid_scan_filter, daily_weighted_conc
 from sewercast.session import checkpoint_root
 from sewercast.sources.feeds import read_crosswalk, read_wastewater_feed
 from sewercast.sources.tables import read_table
@@ -35,7 +35,8 @@ def hospital(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def samples(spark: SparkSession, table_dir: str) -> DataFrame:
     """SARS-CoV-2 N-gene samples with county and date."""
-    return covid_samples(lab_feed(spark, table_dir), crosswalk(spark, table_dir))
+    lab = read_wastewater_feed(covid_scan_filter(read_table(spark, table_dir, "lab_results")))
+    return covid_samples(lab, crosswalk(spark, table_dir))
 
 
 def stored(df: DataFrame) -> DataFrame:

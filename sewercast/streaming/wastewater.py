@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from sewercast.functions.numbers import log_positive
-from sewercast.operators.wastewater import DAILY_COLUMNS, STATEWIDE_LABEL, covid_samples, wastewater_table
+from sewercast.operators.wastewater import (
+    DAILY_COLUMNS,
+    STATEWIDE_LABEL,
+    covid_samples,
+    covid_scan_filter,
+    wastewater_table,
+)
 from sewercast.sources.feeds import read_crosswalk, read_wastewater_feed
 from sewercast.sources.tables import read_table, stream_table
 from sewercast.streaming.changelog import newest_per_key, read_changes, run_until_caught_up, write_changes
@@ -75,7 +81,7 @@ def daily_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def _sample_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    lab = read_wastewater_feed(stream_table(spark, landing_dir, "lab_results", max_files_per_trigger))
+    lab = read_wastewater_feed(covid_scan_filter(stream_table(spark, landing_dir, "lab_results", max_files_per_trigger)))
     crosswalk = read_crosswalk(read_table(spark, landing_dir, "sewershed_map"))
     return covid_samples(lab, crosswalk)
 
