@@ -109,3 +109,39 @@ def first_observation(prepared_hosp: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.min_by("hospitalizations", "date").alias("H"),
     )
+
+
+# Longest delay, in days, tried between a wastewater reading and the
+# hospital census it is paired with.
+LEAD_LAG_MAX_DAYS = 21
+# Fewest pairs for which a correlation is reported.
+LEAD_LAG_MIN_PAIRS = 3
+
+
+def signal_lead_lag(hosp_daily: DataFrame, ww: DataFrame, max_lag: int = LEAD_LAG_MAX_DAYS,
+                    min_pairs: int = LEAD_LAG_MIN_PAIRS) -> DataFrame:
+    """Per county and delay ``lag_days`` from 0 to ``max_lag``: the number of
+    days paired and the correlation of the wastewater ``log_conc`` on a day
+    with ``ln(1 + hospitalizations)`` ``lag_days`` later.
+
+    Each wastewater day is fanned out once per delay with the hospital date
+    it pairs with, then equi-joined on ``(county, date)``, so the join is a
+    shuffle over counties-by-days rows times the delays, never a cross join.
+    Correlation is null below ``min_pairs`` pairs or when either side does
+    not vary.
+    """
+    h = hosp_daily.where(F.col("hospitalizations").isNotNull()).select(
+        "county", F.col("date").alias("h_date"), F.log1p(F.col("hospitalizations").cast("double")).alias("y"))
+    w = ww.where(F.col("log_conc").isNotNull()).select(
+        "county", "log_conc", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_days"), "date")
+    w = w.select("county", "log_conc", "lag_days", F.date_add("date", F.col("lag_days")).alias("h_date"))
+    pairs = w.join(h, ["county", "h_date"], "inner")
+    stats = pairs.groupBy("county", "lag_days").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.corr("log_conc", "y").alias("_r"),
+        F.stddev_pop("log_conc").alias("_sx"),
+        F.stddev_pop("y").alias("_sy"),
+    )
+    usable = (F.col("pairs") >= min_pairs) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    return stats.select("county", F.col("lag_days").cast("int").alias("lag_days"), "pairs",
+                        F.when(usable, F.col("_r")).alias("correlation"))

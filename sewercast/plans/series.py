@@ -355,3 +355,26 @@ HANDOFF_ROUNDTRIP_SQL = f"""
 WITH {DAILY_CTE}
 SELECT * FROM wwt
 """
+
+
+def signal_lead_lag_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How closely wastewater tracks the hospital census 0 to 21 days later,
+    per county: pairs and correlation for each delay."""
+    hosp = ser.hospital_daily(common.hospital(spark, table_dir))
+    return ser.signal_lead_lag(hosp, wastewater_frame(spark, table_dir))
+
+
+SIGNAL_LEAD_LAG_SQL = f"""
+WITH {DAILY_CTE},{HOSPITAL_CTE},
+h AS (SELECT county, date, ln(1 + hospitalizations) AS y FROM hday WHERE hospitalizations IS NOT NULL),
+lags AS (SELECT CAST(range AS INTEGER) AS lag_days FROM range(0, {ser.LEAD_LAG_MAX_DAYS + 1})),
+p AS (
+  SELECT wwt.county, lags.lag_days, wwt.log_conc, h.y
+  FROM wwt, lags, h
+  WHERE wwt.log_conc IS NOT NULL AND h.county = wwt.county AND h.date = wwt.date + lags.lag_days
+)
+SELECT county, lag_days, count(*) AS pairs,
+       CASE WHEN count(*) >= {ser.LEAD_LAG_MIN_PAIRS} AND stddev_pop(log_conc) > 0 AND stddev_pop(y) > 0
+            THEN corr(log_conc, y) END AS correlation
+FROM p GROUP BY county, lag_days
+"""
