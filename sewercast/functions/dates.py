@@ -7,7 +7,7 @@ null instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Formats the lab feed's collection dates come in, in the order they are tried:
@@ -43,6 +43,20 @@ def parse_mixed_dates(c: Column | str, formats: tuple[str, ...] = MIXED_DATE_FOR
     return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
 
 
+def rank_date_formats(df: DataFrame, column: str,
+                      formats: tuple[str, ...] = MIXED_DATE_FORMATS) -> tuple[str, ...]:
+    """``formats`` ordered by how many values of ``column`` each one parses,
+    most first; ties keep their listed order.
+
+    One aggregate pass with a count per format, combined map-side; only
+    those few counts reach the driver.
+    """
+    text = date_text(column)
+    hits = df.agg(*[F.count(F.try_to_date(text, fmt)).alias(f"_f{i}") for i, fmt in enumerate(formats)]).first()
+    order = sorted(range(len(formats)), key=lambda i: (-hits[i], i))
+    return tuple(formats[i] for i in order)
+
+
 def parse_iso_date(c: Column | str) -> Column:
     """ISO date, or ISO date-time text such as ``2024-07-21T00:00:00Z``, to a
     date.  Only the first ten characters are read, so no time-zone shift."""

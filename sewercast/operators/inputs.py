@@ -173,13 +173,23 @@ def series_arrays(inputs: DataFrame) -> DataFrame:
     return inputs.select("county", *INPUT_ARRAYS)
 
 
-def series_length(inputs: DataFrame) -> DataFrame:
-    """Lengths of the two series and the larger one (row counts)."""
+def series_length(inputs: DataFrame, span: str = "rows") -> DataFrame:
+    """Lengths of the two series and the span that bounds the change points.
+
+    ``span="rows"``: the larger row count, which stops early when days are
+    missing.  ``span="index"``: the larger last day index of either series.
+    """
+    if span == "rows":
+        longest = F.greatest(F.size("data_hosp"), F.size("data_wastewater"))
+    elif span == "index":
+        longest = F.coalesce(F.greatest(F.array_max("obstimes_hosp"), F.array_max("obstimes_wastewater")), F.lit(0))
+    else:
+        raise ValueError(f"span must be 'rows' or 'index', not {span!r}")
     return inputs.select(
         "county",
         F.size("data_hosp").alias("hosp_rows"),
         F.size("data_wastewater").alias("ww_rows"),
-        F.greatest(F.size("data_hosp"), F.size("data_wastewater")).alias("max_obstime"),
+        longest.cast("int").alias("max_obstime"),
     )
 
 

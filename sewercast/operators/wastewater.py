@@ -109,24 +109,31 @@ def statewide_pop_weights(samples: DataFrame) -> DataFrame:
     return _weights(samples, ["date"])
 
 
-def _weighted_mean_aggs() -> list[Column]:
+def _weighted_mean_aggs(skip_nulls: bool = False) -> list[Column]:
     cp = F.col("pcr_target_avg_conc") * F.col("population_served")
+    if skip_nulls:
+        # Rows lacking either number leave both sums.
+        mean = F.try_divide(F.sum(cp), F.sum(F.when(cp.isNotNull(), F.col("population_served"))))
+        return [mean.alias("avg_weighted_conc")]
     # Null when any row lacks a concentration or a population, or the
     # population sums to zero.  Every piece is a partial aggregate.
     mean = F.when(all_present(cp), F.try_divide(F.sum(cp), F.sum("population_served")))
     return [mean.alias("avg_weighted_conc")]
 
 
-def daily_weighted_conc(samples: DataFrame, statewide_label: str = STATEWIDE_LABEL) -> DataFrame:
+def daily_weighted_conc(samples: DataFrame, statewide_label: str = STATEWIDE_LABEL,
+                        skip_nulls: bool = False) -> DataFrame:
     """County-day and statewide-day weighted means in one aggregation.
 
     Grouping sets ``(county, date)`` and ``(date)`` expand each sample twice
     before the partial aggregate, so both levels share one scan and one
     shuffle.  The statewide level is taken over samples, not over county
-    means.  Adds ``is_statewide``; no row is dropped for its value.
+    means.  Adds ``is_statewide``; no row is dropped for its value.  With
+    ``skip_nulls`` a sample lacking a number is left out instead of making
+    its day missing.
     """
     grouped = samples.groupingSets([["county", "date"], ["date"]], "county", "date").agg(
-        *_weighted_mean_aggs(), F.grouping("county").alias("_state")
+        *_weighted_mean_aggs(skip_nulls), F.grouping("county").alias("_state")
     )
     is_state = F.col("_state") == 1
     return grouped.select(
@@ -138,16 +145,17 @@ def daily_weighted_conc(samples: DataFrame, statewide_label: str = STATEWIDE_LAB
     )
 
 
-def county_weighted_conc(samples: DataFrame) -> DataFrame:
+def county_weighted_conc(samples: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Population-weighted mean concentration per county and day, with log."""
-    daily = samples.groupBy("county", "date").agg(*_weighted_mean_aggs())
+    daily = samples.groupBy("county", "date").agg(*_weighted_mean_aggs(skip_nulls))
     return daily.select("county", "date", "avg_weighted_conc",
                         log_positive("avg_weighted_conc").alias("log_conc"))
 
 
-def statewide_weighted_conc(samples: DataFrame, label: str = STATEWIDE_LABEL) -> DataFrame:
+def statewide_weighted_conc(samples: DataFrame, label: str = STATEWIDE_LABEL,
+                            skip_nulls: bool = False) -> DataFrame:
     """Population-weighted mean per day over all samples, as county ``label``."""
-    daily = samples.groupBy("date").agg(*_weighted_mean_aggs())
+    daily = samples.groupBy("date").agg(*_weighted_mean_aggs(skip_nulls))
     return daily.select(F.lit(label).alias("county"), "date", "avg_weighted_conc",
                         log_positive("avg_weighted_conc").alias("log_conc"))
 
@@ -163,36 +171,47 @@ def county_ids(daily: DataFrame) -> DataFrame:
     return labels.select("county", F.row_number().over(order).cast("int").alias("id"))
 
 
-def relative_day(daily: DataFrame) -> DataFrame:
-    """Day-of-year based relative day and week per county.
+RELATIVE_DAY_MODES = ("yearday", "elapsed")
 
-    ``new_time`` is the day of the year minus the county's smallest day of
-    the year, plus one; it restarts each January and may be zero or negative.
+
+def relative_day_column(mode: str = "yearday") -> Column:
+    """``new_time`` of each row within its county.
+
+    ``yearday``: the day of the year minus the county's smallest day of the
+    year, plus one; it restarts each January and may be zero or negative.
+    ``elapsed``: days since the county's first date, plus one.  The window
+    holds one county's days, a size set by the calendar.
     """
     by_county = Window.partitionBy("county")
-    yd = yearday("date")
-    new_time = (yd - F.min(yd).over(by_county) + 1).cast("int")
+    if mode == "yearday":
+        yd = yearday("date")
+        return (yd - F.min(yd).over(by_county) + 1).cast("int")
+    if mode == "elapsed":
+        return (F.datediff(F.col("date"), F.min("date").over(by_county)) + 1).cast("int")
+    raise ValueError(f"mode must be one of {RELATIVE_DAY_MODES}, not {mode!r}")
+
+
+def relative_day(daily: DataFrame, mode: str = "yearday") -> DataFrame:
+    """Relative day and week per county, counted as ``mode`` says."""
     return daily.select(
         "county", "date",
-        yd.cast("int").alias("yearday"),
-        new_time.alias("new_time"),
+        yearday("date").cast("int").alias("yearday"),
+        relative_day_column(mode).alias("new_time"),
     ).withColumn("new_week", relative_week("new_time"))
 
 
-def wastewater_table(daily: DataFrame) -> DataFrame:
+def wastewater_table(daily: DataFrame, mode: str = "yearday") -> DataFrame:
     """The wastewater hand-off table from the daily county and statewide rows.
 
-    Ids and the smallest day of the year are taken over all daily rows first;
-    only then are days whose mean is null, NaN or not above zero dropped.
+    Ids and the relative day (counted as ``mode`` says) are taken over all
+    daily rows first; only then are days whose mean is null, NaN or not above
+    zero dropped.
     """
     ids = county_ids(daily)
-    by_county = Window.partitionBy("county")
-    yd = yearday("date").cast("int")
-    new_time = (yd - F.min(yd).over(by_county) + 1).cast("int")
     enriched = (
         daily.join(broadcast_if_bounded(ids), "county", "left")
-        .withColumn("yearday", yd)
-        .withColumn("new_time", new_time)
+        .withColumn("yearday", yearday("date").cast("int"))
+        .withColumn("new_time", relative_day_column(mode))
         .withColumn("epiweek", epiweek("date"))
         .withColumn("new_week", relative_week("new_time"))
     )

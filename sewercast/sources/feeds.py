@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sewercast.functions.dates import parse_mdy, parse_mixed_dates
+from sewercast.functions.dates import MIXED_DATE_FORMATS, parse_mdy, parse_mixed_dates, rank_date_formats
 from sewercast.functions.text import clean_text
 
 LAB_COLUMNS = (
@@ -42,23 +42,30 @@ def read_hospital_feed(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_lab_results(raw: DataFrame) -> DataFrame:
+def clean_lab_results(raw: DataFrame, formats: tuple[str, ...] | str = MIXED_DATE_FORMATS) -> DataFrame:
     """All lab-result columns with text trimmed and missing markers nulled,
-    plus ``date`` parsed from the collection date's mixed formats."""
+    plus ``date`` parsed from the collection date's mixed formats.
+
+    ``formats`` are tried in order; ``"auto"`` orders the standard formats
+    by how many collection dates each parses (one extra aggregate over the
+    feed, so not for streams).
+    """
     text_cols = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
     cols = [clean_text(c).alias(c) if c in text_cols else F.col(c) for c in raw.columns]
     cleaned = raw.select(*cols)
-    return cleaned.withColumn("date", parse_mixed_dates("sample_collect_date"))
+    if formats == "auto":
+        formats = rank_date_formats(cleaned, "sample_collect_date")
+    return cleaned.withColumn("date", parse_mixed_dates("sample_collect_date", tuple(formats)))
 
 
-def read_wastewater_feed(raw: DataFrame) -> DataFrame:
+def read_wastewater_feed(raw: DataFrame, formats: tuple[str, ...] | str = MIXED_DATE_FORMATS) -> DataFrame:
     """Typed read of the lab feed: trimmed text, null markers, parsed date.
 
     The date is read month-first, else day-first, else ISO; a trailing time
     is ignored and impossible dates give null.  Numbers pass unchanged and
     every row, including repeats and corrections, is kept.
     """
-    return clean_lab_results(raw).select(*LAB_COLUMNS)
+    return clean_lab_results(raw, formats).select(*LAB_COLUMNS)
 
 
 def read_crosswalk(raw: DataFrame) -> DataFrame:
