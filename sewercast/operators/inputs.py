@@ -99,14 +99,22 @@ def launch_hospital_series(hosp: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def launch_inputs(hosp: DataFrame, ww: DataFrame, launches: DataFrame) -> DataFrame:
+def launch_inputs(hosp: DataFrame, ww: DataFrame, launches: DataFrame,
+                  shared_origin: bool = False, span: str = "rows") -> DataFrame:
     """Model inputs per launch: arrays, change points and initial state.
 
     The hospital series is windowed by the launch's bounds.  The wastewater
     series runs from the given start (else the county's first hospital date
     in the window) to the given end (else its last), indexed from that start.
     A launch whose county has no hospital rows in its window gives no row.
+
+    ``shared_origin`` indexes the hospital series from that same start, so a
+    date has one index in both series.  ``span`` bounds the weekly change
+    points by the larger row count (``"rows"``) or the larger last index
+    (``"index"``).
     """
+    if span not in ("rows", "index"):
+        raise ValueError(f"span must be 'rows' or 'index', not {span!r}")
     resolved = resolve_launches(hosp, launches)
     hs = launch_hospital_series(hosp, resolved)
     # One row per launch, read three times (size check, window join, final
@@ -126,6 +134,10 @@ def launch_inputs(hosp: DataFrame, ww: DataFrame, launches: DataFrame) -> DataFr
     ww_arrays = ww_rows.withColumn("obstimes_wastewater", (F.datediff("date", "ww_start") + 1).cast("int")).groupBy(
         "launch_id").agg(_sorted_values("date", "log_conc", "obstimes_wastewater").alias("_w"))
     both = hosp_arrays.join(ww_arrays, "launch_id", "left")
+    if shared_origin:
+        origin = F.coalesce(F.col("given_start"), F.col("first_obs"))
+        both = both.withColumn("_h", F.transform("_h", lambda s: s.withField(
+            "t", (F.datediff(s["date"], origin) + 1).cast("int"))))
     w = F.coalesce(F.col("_w"), F.array().cast("array<struct<date:date,v:double,t:int>>"))
     arrays = both.select(
         "launch_id", "county",
@@ -134,7 +146,10 @@ def launch_inputs(hosp: DataFrame, ww: DataFrame, launches: DataFrame) -> DataFr
         F.transform(w, lambda s: s["v"]).alias("data_wastewater"),
         F.transform(w, lambda s: s["t"]).alias("obstimes_wastewater"),
     )
-    max_len = F.greatest(F.size("data_hosp"), F.size("data_wastewater"))
+    if span == "rows":
+        max_len = F.greatest(F.size("data_hosp"), F.size("data_wastewater"))
+    else:
+        max_len = F.coalesce(F.greatest(F.array_max("obstimes_hosp"), F.array_max("obstimes_wastewater")), F.lit(0))
     return arrays.select(
         "launch_id", "county", *INPUT_ARRAYS,
         change_points(max_len).alias("param_change_times"),
@@ -151,21 +166,22 @@ def county_launches(hosp: DataFrame) -> DataFrame:
     )
 
 
-def model_inputs(hosp: DataFrame, ww: DataFrame) -> DataFrame:
+def model_inputs(hosp: DataFrame, ww: DataFrame, shared_origin: bool = False, span: str = "rows") -> DataFrame:
     """One model-ready row per county with default bounds.
 
     Hospital day 1 is the earliest date of any county; each county's
     wastewater series runs between its own first and last hospital dates
     and is indexed from its first, so one date can carry two indices.
     """
-    return launch_inputs(hosp, ww, county_launches(hosp)).drop("launch_id")
+    return launch_inputs(hosp, ww, county_launches(hosp), shared_origin, span).drop("launch_id")
 
 
-def run_model_inputs(hosp: DataFrame, ww: DataFrame, runs: DataFrame) -> DataFrame:
+def run_model_inputs(hosp: DataFrame, ww: DataFrame, runs: DataFrame,
+                     shared_origin: bool = False, span: str = "rows") -> DataFrame:
     """Model inputs for every launch in the run table, each with its own
     county and window, in a single job."""
     launches = runs.select(F.col("run_id").alias("launch_id"), "county", "start_date", "end_date")
-    return launch_inputs(hosp, ww, launches).withColumnRenamed("launch_id", "run_id")
+    return launch_inputs(hosp, ww, launches, shared_origin, span).withColumnRenamed("launch_id", "run_id")
 
 
 def series_arrays(inputs: DataFrame) -> DataFrame:

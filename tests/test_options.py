@@ -69,3 +69,21 @@ def test_auto_formats_rank_by_hits(spark):
     auto = {r.result_id: r.date for r in clean_lab_results(full, "auto").collect()}
     assert default[2] == D(2024, 1, 2) and auto[2] == D(2024, 2, 1)
     assert auto[0] == D(2024, 1, 13) and auto[3] == D(2024, 3, 4) and auto[4] is None
+
+
+def test_shared_origin_and_index_span(spark):
+    from sewercast.operators.inputs import model_inputs
+
+    # Made-up census rows: county A starts later than county B, and A has a gap.
+    hosp = spark.createDataFrame(
+        [(1, D(2024, 1, 3), 10, "A"), (2, D(2024, 1, 4), 12, "A"), (3, D(2024, 1, 20), 9, "A"),
+         (4, D(2024, 1, 1), 5, "B"), (5, D(2024, 1, 2), 6, "B")],
+        "row_no long, date date, hospitalized_covid_patients int, county string")
+    ww = spark.createDataFrame([("A", D(2024, 1, 4), 1.5)], "county string, date date, log_conc double")
+    default = {r.county: r for r in model_inputs(hosp, ww).collect()}
+    shared = {r.county: r for r in model_inputs(hosp, ww, shared_origin=True, span="index").collect()}
+    assert default["A"].obstimes_hosp == [3, 4, 20] and default["A"].obstimes_wastewater == [2]
+    assert shared["A"].obstimes_hosp == [1, 2, 18] and shared["A"].obstimes_wastewater == [2]
+    assert default["A"].param_change_times == [1]
+    assert shared["A"].param_change_times == [1, 8, 15]
+    assert shared["B"].obstimes_hosp == [1, 2]
