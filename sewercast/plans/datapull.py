@@ -265,6 +265,24 @@ SELECT county, date, yearday, new_time, CAST(ceil(new_time / 7) AS INTEGER) AS n
 """
 
 
+def relative_day_elapsed_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Relative day and week per county counted in elapsed days from the
+    county's first date, so a series that crosses New Year keeps counting
+    up instead of restarting at the new year's first day."""
+    return ww_ops.relative_day(common.daily(spark, table_dir), mode="elapsed")
+
+
+RELATIVE_DAY_ELAPSED_SQL = f"""
+WITH {DAILY_CTE},
+el AS (
+  SELECT county, date, yearday,
+         CAST(date_diff('day', min(date) OVER (PARTITION BY county), date) + 1 AS INTEGER) AS new_time
+  FROM ww
+)
+SELECT county, date, yearday, new_time, CAST(ceil(new_time / 7) AS INTEGER) AS new_week FROM el
+"""
+
+
 def epiweek_calendar_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Epidemiological week and year of every sample date."""
     dates = common.samples(spark, table_dir).select("date").distinct()
