@@ -9,14 +9,21 @@ carries the key's full value, or by a version column such as an arrival time.
 
 Reading the newest row per key is a ``max`` over a struct led by the version,
 which Spark combines map-side: a key updated in many batches costs one
-partial aggregate per task, not a sort of all its versions.  The log grows
-with the number of batches times the keys each one touches; folding old
-batches into one partition is left to a maintenance job.
+partial aggregate per task, not a sort of all its versions.
+
+The log grows with the number of batches times the keys each one touches.
+``fold_changes`` bounds what a read scans: it writes the newest row per key
+of all batches up to some id as a snapshot ``upto=<id>`` beside the log,
+and reads start from the latest snapshot, adding only later batches (the
+older batch folders are pruned by their partition value, not read).  A fold
+only adds files; removing folded batches is left to the storage's own
+retention rules.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +34,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sewercast.session import output_root
 
 BATCH_COLUMN = "batch"
+SNAPSHOT_COLUMN = "upto"
 
 
 def stream_location(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -46,19 +54,72 @@ def write_changes(changes: DataFrame, batch_id: int, log_path: str) -> None:
     changes.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
 
 
+def snapshot_dir(log_path: str) -> str:
+    """Folder holding the snapshots of the change log at ``log_path``."""
+    return f"{log_path.rstrip('/')}-snapshots"
+
+
+def partition_ids(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Sorted values of the integer partition ``column`` under ``path``, taken
+    from the file listing (no Spark job runs); empty when nothing is there."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
+    return sorted({int(m.group(1)) for m in (pattern.search(f) for f in files) if m})
+
+
+def _log_schema(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType(), True)])
+
+
 def read_changes(spark: SparkSession, log_path: str, schema: StructType,
                  upto: int | None = None) -> DataFrame:
-    """All stored change rows with their ``batch`` column, optionally only
-    those of batches up to ``upto``.  An absent log reads as empty."""
+    """All change rows needed for the table as of batch ``upto`` (default:
+    the last), with their ``batch`` column: the rows of the latest snapshot
+    at or before ``upto``, if any, and of every later batch.  An absent log
+    reads as empty."""
+    full = _log_schema(schema)
+    snaps = [i for i in partition_ids(spark, snapshot_dir(log_path), SNAPSHOT_COLUMN)
+             if upto is None or i <= upto]
     try:
         log = spark.read.parquet(log_path)
     except AnalysisException:
-        fields = list(schema.fields) + [StructField(BATCH_COLUMN, LongType(), True)]
-        return spark.createDataFrame([], StructType(fields))
+        log = spark.createDataFrame([], full)
     log = log.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
     if upto is not None:
         log = log.where(F.col(BATCH_COLUMN) <= F.lit(int(upto)))
-    return log.select(*schema.fieldNames(), BATCH_COLUMN)
+    log = log.select(*full.fieldNames())
+    if not snaps:
+        return log
+    folded = spark.read.schema(full).parquet(f"{snapshot_dir(log_path)}/{SNAPSHOT_COLUMN}={snaps[-1]}")
+    return folded.select(*full.fieldNames()).unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(snaps[-1])))
+
+
+def fold_changes(spark: SparkSession, log_path: str, schema: StructType, keys: list[str],
+                 version: list[str], upto: int | None = None) -> int | None:
+    """Fold the log's batches up to ``upto`` (default: the last stored one)
+    into a snapshot holding the newest row per key, and return its id.
+
+    The fold starts from the previous snapshot, so each fold reads only the
+    batches since then.  Folding an id that is already the latest snapshot
+    writes nothing.  Only batches the stream has committed should be folded:
+    run it between stream runs, or with ``upto`` below the running batch.
+    Returns None when the log is empty.
+    """
+    if upto is None:
+        batches = partition_ids(spark, log_path, BATCH_COLUMN)
+        if not batches:
+            return None
+        upto = batches[-1]
+    upto = int(upto)
+    if upto in partition_ids(spark, snapshot_dir(log_path), SNAPSHOT_COLUMN):
+        return upto
+    current = read_changes(spark, log_path, schema, upto)
+    newest = newest_per_key(current, keys, version).select(*_log_schema(schema).fieldNames())
+    newest.write.mode("overwrite").parquet(f"{snapshot_dir(log_path)}/{SNAPSHOT_COLUMN}={upto}")
+    return upto
 
 
 def newest_per_key(changes: DataFrame, keys: list[str], version: list[str]) -> DataFrame:

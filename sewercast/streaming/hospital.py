@@ -26,7 +26,9 @@ from pyspark.sql.types import (
 
 from sewercast.operators.hospital import hospital_table
 from sewercast.sources.tables import stream_table
-from sewercast.streaming.changelog import newest_per_key, read_changes, run_until_caught_up, write_changes
+from sewercast.streaming.changelog import (
+    fold_changes, newest_per_key, read_changes, run_until_caught_up, write_changes,
+)
 
 DAY_KEYS = ["county", "date"]
 
@@ -99,3 +101,9 @@ def read_hospital_daily(spark: SparkSession, location: str) -> DataFrame:
     """Census per county and day over every row landed so far."""
     log = read_changes(spark, f"{location}/changes", DAY_FIGURES)
     return daily_without_first_row(newest_per_key(log, DAY_KEYS, ["batch"]))
+
+
+def fold_hospital_daily(spark: SparkSession, location: str, upto: int | None = None) -> int | None:
+    """Snapshot the county-day figures as of batch ``upto`` (default: the
+    last stored one) so later reads skip the batches folded into it."""
+    return fold_changes(spark, f"{location}/changes", DAY_FIGURES, DAY_KEYS, ["batch"], upto)

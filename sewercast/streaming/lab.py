@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sewercast.operators.quality import lab_results_latest
 from sewercast.sources.tables import LAB_RESULTS, stream_table
-from sewercast.streaming.changelog import newest_per_key, read_changes, run_until_caught_up, write_changes
+from sewercast.streaming.changelog import (
+    fold_changes, newest_per_key, read_changes, run_until_caught_up, write_changes,
+)
 
 
 def update_lab_results_clean(spark: SparkSession, landing_dir: str, location: str,
@@ -35,3 +37,9 @@ def read_lab_results_clean(spark: SparkSession, location: str) -> DataFrame:
     log = read_changes(spark, f"{location}/changes", LAB_RESULTS)
     latest = newest_per_key(log.drop("batch"), ["result_id"], ["ingested_at"])
     return latest.select(*LAB_RESULTS.fieldNames())
+
+
+def fold_lab_results_clean(spark: SparkSession, location: str, upto: int | None = None) -> int | None:
+    """Snapshot the clean table as of batch ``upto`` (default: the last
+    stored one) so later reads skip the batches folded into it."""
+    return fold_changes(spark, f"{location}/changes", LAB_RESULTS, ["result_id"], ["ingested_at"], upto)

@@ -36,7 +36,9 @@ from sewercast.operators.wastewater import (
 )
 from sewercast.sources.feeds import read_crosswalk, read_wastewater_feed
 from sewercast.sources.tables import read_table, stream_table
-from sewercast.streaming.changelog import newest_per_key, read_changes, run_until_caught_up, write_changes
+from sewercast.streaming.changelog import (
+    fold_changes, newest_per_key, read_changes, run_until_caught_up, write_changes,
+)
 
 DAY_KEYS = ["is_statewide", "county", "date"]
 
@@ -92,6 +94,12 @@ def read_daily(spark: SparkSession, location: str, upto: int | None = None) -> D
     return daily_from_sums(newest_per_key(log, DAY_KEYS, ["batch"]))
 
 
+def fold_daily_sums(spark: SparkSession, location: str, upto: int | None = None) -> int | None:
+    """Snapshot the county-day sums as of batch ``upto`` (default: the last
+    stored one) so later reads and batches skip the batches folded into it."""
+    return fold_changes(spark, f"{location}/changes", DAY_SUMS, DAY_KEYS, ["batch"], upto)
+
+
 def update_daily_conc(spark: SparkSession, landing_dir: str, location: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Fold every lab file landed in ``landing_dir`` into the daily sums."""

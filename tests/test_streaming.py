@@ -10,7 +10,10 @@ its commit leaves behind.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 import shutil
 
 import pyarrow.compute as pc
@@ -26,6 +29,7 @@ from sewercast.sources.tables import HOSP_REPORTS, LAB_RESULTS, SEWERSHED_MAP
 from sewercast.streaming import hospital as hosp_stream
 from sewercast.streaming import lab as lab_stream
 from sewercast.streaming import wastewater as ww_stream
+from sewercast.streaming.changelog import read_changes
 
 
 def _split(table_dir: str, name: str, order: str, parts: int) -> list:
@@ -134,3 +138,55 @@ def test_hospital_daily_after_every_batch(spark, odd_dir, landing, tmp_path, ord
         raw = spark.read.schema(HOSP_REPORTS).parquet(*landed)
         want = daily_hospitalizations(hospital_table(raw))
         _assert_same(hosp_stream.read_hospital_daily(spark, location), want)
+
+
+def test_folded_daily_sums_read_the_same(spark, odd_dir, landing, tmp_path):
+    location = str(tmp_path / "state")
+    pieces = _split(odd_dir, "lab_results", "ingested_at", 4)
+    landed, snapshots = [], []
+    # Out of arrival order, so folded county-days are updated again later.
+    for i, piece in enumerate([pieces[2], pieces[0], pieces[3], pieces[1]]):
+        landed.append(_land(landing, "lab_results", piece, i))
+        ww_stream.update_wastewater_table(spark, landing, location)
+        if i in (1, 2):
+            snapshots.append(ww_stream.fold_daily_sums(spark, location))
+        want = wastewater_table(_batch_wastewater(spark, landed, landing))
+        _assert_same(ww_stream.read_wastewater_table(spark, location), want)
+        _assert_same(wastewater_table(ww_stream.read_daily(spark, location)), want)
+    assert snapshots == [1, 2]
+    assert ww_stream.fold_daily_sums(spark, location, upto=2) == 2
+    # Reads start from the latest snapshot and skip the batches folded into it.
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        read_changes(spark, f"{location}/changes", ww_stream.DAY_SUMS).explain("formatted")
+    assert re.search(r"PartitionFilters: \[[^\]]*batch[^\]]*> 2\)", plan.getvalue()), plan.getvalue()
+    # The table as of a batch before the snapshot is still read from the log.
+    first = wastewater_table(_batch_wastewater(spark, landed[:1], landing))
+    _assert_same(wastewater_table(ww_stream.read_daily(spark, location, upto=0)), first)
+
+
+def test_folded_lab_results_keep_latest_version(spark, odd_dir, landing, tmp_path):
+    location = str(tmp_path / "state")
+    pieces = _split(odd_dir, "lab_results", "ingested_at", 3)
+    landed = []
+    for i, piece in enumerate([pieces[2], pieces[0], pieces[1]]):
+        landed.append(_land(landing, "lab_results", piece, i))
+        lab_stream.update_lab_results_clean(spark, landing, location)
+        if i == 1:
+            assert lab_stream.fold_lab_results_clean(spark, location) == 1
+        want = lab_results_latest(spark.read.schema(LAB_RESULTS).parquet(*landed))
+        _assert_same(lab_stream.read_lab_results_clean(spark, location), want)
+
+
+def test_folded_hospital_daily_keeps_first_row_rule(spark, odd_dir, landing, tmp_path):
+    location = str(tmp_path / "state")
+    pieces = _split(odd_dir, "hosp_reports", "row_no", 3)
+    landed = []
+    # The feed's first row lands after the fold.
+    for i, piece in enumerate(pieces[1:] + pieces[:1]):
+        landed.append(_land(landing, "hosp_reports", piece, i))
+        hosp_stream.update_hospital_daily(spark, landing, location)
+        if i == 1:
+            assert hosp_stream.fold_hospital_daily(spark, location) == 1
+        raw = spark.read.schema(HOSP_REPORTS).parquet(*landed)
+        _assert_same(hosp_stream.read_hospital_daily(spark, location), daily_hospitalizations(hospital_table(raw)))
