@@ -15,9 +15,10 @@ The log grows with the number of batches times the keys each one touches.
 ``fold_changes`` bounds what a read scans: it writes the newest row per key
 of all batches up to some id as a snapshot ``upto=<id>`` beside the log,
 and reads start from the latest snapshot, adding only later batches (the
-older batch folders are pruned by their partition value, not read).  A fold
-only adds files; removing folded batches is left to the storage's own
-retention rules.
+older batch folders are pruned by their partition value, not read).  A
+snapshot counts only once its marker is written after it, so a fold that
+fails part-way is ignored and simply run again.  A fold only adds files;
+removing folded batches is left to the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -59,6 +60,17 @@ def snapshot_dir(log_path: str) -> str:
     return f"{log_path.rstrip('/')}-snapshots"
 
 
+def snapshot_marker_dir(log_path: str) -> str:
+    """Folder of the markers written after each snapshot is complete."""
+    return f"{log_path.rstrip('/')}-snapshots-done"
+
+
+def complete_snapshots(spark: SparkSession, log_path: str) -> list[int]:
+    """Ids of the snapshots whose write finished.  A fold that failed while
+    committing leaves no marker, so its partial files are never read."""
+    return partition_ids(spark, snapshot_marker_dir(log_path), SNAPSHOT_COLUMN)
+
+
 def partition_ids(spark: SparkSession, path: str, column: str) -> list[int]:
     """Sorted values of the integer partition ``column`` under ``path``, taken
     from the file listing (no Spark job runs); empty when nothing is there."""
@@ -81,8 +93,7 @@ def read_changes(spark: SparkSession, log_path: str, schema: StructType,
     at or before ``upto``, if any, and of every later batch.  An absent log
     reads as empty."""
     full = _log_schema(schema)
-    snaps = [i for i in partition_ids(spark, snapshot_dir(log_path), SNAPSHOT_COLUMN)
-             if upto is None or i <= upto]
+    snaps = [i for i in complete_snapshots(spark, log_path) if upto is None or i <= upto]
     try:
         log = spark.read.parquet(log_path)
     except AnalysisException:
@@ -114,11 +125,12 @@ def fold_changes(spark: SparkSession, log_path: str, schema: StructType, keys: l
             return None
         upto = batches[-1]
     upto = int(upto)
-    if upto in partition_ids(spark, snapshot_dir(log_path), SNAPSHOT_COLUMN):
+    if upto in complete_snapshots(spark, log_path):
         return upto
     current = read_changes(spark, log_path, schema, upto)
     newest = newest_per_key(current, keys, version).select(*_log_schema(schema).fieldNames())
     newest.write.mode("overwrite").parquet(f"{snapshot_dir(log_path)}/{SNAPSHOT_COLUMN}={upto}")
+    spark.range(1).write.mode("overwrite").parquet(f"{snapshot_marker_dir(log_path)}/{SNAPSHOT_COLUMN}={upto}")
     return upto
 
 

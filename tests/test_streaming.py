@@ -160,6 +160,12 @@ def test_folded_daily_sums_read_the_same(spark, odd_dir, landing, tmp_path):
     with contextlib.redirect_stdout(plan):
         read_changes(spark, f"{location}/changes", ww_stream.DAY_SUMS).explain("formatted")
     assert re.search(r"PartitionFilters: \[[^\]]*batch[^\]]*> 2\)", plan.getvalue()), plan.getvalue()
+    # A snapshot without its completion marker, as a fold that failed while
+    # committing leaves it, is ignored.
+    ww_stream.read_daily(spark, location).limit(1).write.parquet(
+        f"{location}/changes-snapshots/upto=3")
+    _assert_same(ww_stream.read_wastewater_table(spark, location), want)
+    _assert_same(wastewater_table(ww_stream.read_daily(spark, location)), want)
     # The table as of a batch before the snapshot is still read from the log.
     first = wastewater_table(_batch_wastewater(spark, landed[:1], landing))
     _assert_same(wastewater_table(ww_stream.read_daily(spark, location, upto=0)), first)
