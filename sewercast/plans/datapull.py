@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sewercast.functions.dates import epiweek, epiyear, yearday
+from sewercast.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, epiweek, epiyear, rank_date_formats, yearday
 from sewercast.operators import catalog as catalog_ops
 from sewercast.operators import hospital as hosp_ops
 from sewercast.operators import wastewater as ww_ops
@@ -26,11 +26,13 @@ from sewercast.plans.sql_fragments import (
     SAMPLES_CTE,
     WEIGHTED_MEAN,
     clean,
+    dmy,
     epiweek as sql_epiweek,
     epiyear as sql_epiyear,
     log_positive,
     mdy,
     mixed_date,
+    ranked_date,
     strict_int,
     to_count,
 )
@@ -324,6 +326,47 @@ SELECT * FROM wwt
 """
 
 
+# Collection-date formats in the order the lab feed's source reader lists
+# them, which settles ties: day-first, month-first, ISO.
+LISTED_DATE_FORMATS = (DAY_FIRST, MONTH_FIRST, ISO)
+
+
+def ranked_date_formats(spark: SparkSession, table_dir: str) -> tuple[str, ...]:
+    """The listed collection-date formats ordered by how many dates each
+    parses among the lab rows of mapped plants, every pathogen included.
+
+    One aggregate over the feed with a count per format; only the counts
+    reach the driver."""
+    attached = ww_ops.attach_county(common.lab_feed(spark, table_dir), common.crosswalk(spark, table_dir))
+    return rank_date_formats(attached, "sample_collect_date", LISTED_DATE_FORMATS)
+
+
+def wastewater_table_auto_formats_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The wastewater hand-off table with collection dates read in the format
+    order the data itself favours: a date such as ``1/2/2024`` is read
+    day-first when day-first fits more of the feed's dates, month-first
+    otherwise, as a format-training date reader would read it.
+
+    Lazy like ``wastewater_frame``; nothing is written."""
+    formats = ranked_date_formats(spark, table_dir)
+    lab = feeds.read_wastewater_feed(ww_ops.covid_scan_filter(read_table(spark, table_dir, "lab_results")), formats)
+    samples = ww_ops.covid_samples(lab, common.crosswalk(spark, table_dir))
+    return ww_ops.wastewater_table(common.stored(ww_ops.daily_weighted_conc(samples)))
+
+
+_DAY_FIRST_WINS = "(SELECT day_first FROM format_rank)"
+
+WASTEWATER_TABLE_AUTO_FORMATS_SQL = f"""
+WITH format_rank AS (
+  SELECT count({dmy('l.sample_collect_date')}) >= count({mdy('l.sample_collect_date')}) AS day_first
+  FROM lab_results l JOIN sewershed_map m ON {clean('l.wwtp_name')} = {clean('m.wwtp_name')}
+  WHERE {clean('m.county_address')} IS NOT NULL AND {clean('m.county_address')} <> 'Imperial'
+),
+{DAILY_CTE.replace(mixed_date('sample_collect_date'), ranked_date('sample_collect_date', _DAY_FIRST_WINS), 1)}
+SELECT * FROM wwt
+"""
+
+
 def default_date_bounds_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """First and last date of each whole hand-off table."""
     from sewercast.operators.series import default_date_bounds

@@ -28,6 +28,25 @@ def mdy(c: str) -> str:
     return f"(CASE WHEN regexp_matches({t}, '{MONTH_FIRST_RE}') THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END)"
 
 
+def dmy(c: str) -> str:
+    """Day-first text to a date."""
+    t = _date_text(c)
+    return f"(CASE WHEN regexp_matches({t}, '{MONTH_FIRST_RE}') THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END)"
+
+
+def iso_date(c: str) -> str:
+    """ISO text to a date."""
+    t = _date_text(c)
+    return f"(CASE WHEN regexp_matches({t}, '{ISO_RE}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)"
+
+
+def ranked_date(c: str, day_first: str) -> str:
+    """Day-first before month-first when the boolean SQL ``day_first`` holds,
+    else month-first before day-first; ISO text matches neither."""
+    return (f"(CASE WHEN {day_first} THEN coalesce({dmy(c)}, {mdy(c)}, {iso_date(c)}) "
+            f"ELSE coalesce({mdy(c)}, {dmy(c)}, {iso_date(c)}) END)")
+
+
 def mixed_date(c: str) -> str:
     """Month-first, else day-first, else ISO text to a date."""
     t = _date_text(c)

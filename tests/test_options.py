@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from sewercast.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, rank_date_formats
+from compare import RAW_TABLES, diff_rows, duck
+from sewercast.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, parse_mixed_dates, rank_date_formats
 from sewercast.operators.inputs import series_length
 from sewercast.operators.wastewater import county_weighted_conc, daily_weighted_conc, relative_day, wastewater_table
+from sewercast.plans import datapull
 from sewercast.sources.feeds import clean_lab_results
 from sewercast.sources.tables import LAB_RESULTS
 
@@ -87,3 +91,24 @@ def test_shared_origin_and_index_span(spark):
     assert default["A"].param_change_times == [1]
     assert shared["A"].param_change_times == [1, 8, 15]
     assert shared["B"].obstimes_hosp == [1, 2]
+
+
+def test_auto_formats_job_reads_day_first_when_the_feed_favours_it(spark, small_dir, tmp_path):
+    # The small lab table with every parsable collection date rewritten as
+    # day-first text: made up for the test, so that day-first wins the ranking.
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in RAW_TABLES:
+        shutil.copy(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
+    raw = spark.read.parquet(f"{small_dir}/lab_results.parquet")
+    day_first = F.date_format(parse_mixed_dates("sample_collect_date"), "d/M/yyyy")
+    rewritten = raw.withColumn("sample_collect_date", F.coalesce(day_first, F.col("sample_collect_date")))
+    staged = tmp_path / "staged"
+    rewritten.coalesce(1).write.parquet(str(staged))
+    (part,) = staged.glob("part-*.parquet")
+    shutil.copy(part, folder / "lab_results.parquet")
+    assert datapull.ranked_date_formats(spark, str(folder))[0] == DAY_FIRST
+    got = datapull.wastewater_table_auto_formats_job(spark, str(folder))
+    assert not diff_rows(got.collect(), datapull.wastewater_frame(spark, small_dir).collect())
+    want = duck(str(folder)).execute(datapull.WASTEWATER_TABLE_AUTO_FORMATS_SQL).fetchall()
+    assert not diff_rows(got.collect(), want)
