@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import RAW_TABLES, diff_rows, duck
 from sewercast.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, parse_mixed_dates, rank_date_formats
 from sewercast.operators.inputs import series_length
+from sewercast.operators.quality import plant_reporting_gaps
 from sewercast.operators.wastewater import county_weighted_conc, daily_weighted_conc, relative_day, wastewater_table
 from sewercast.plans import datapull
 from sewercast.sources.feeds import clean_lab_results
@@ -112,3 +113,23 @@ def test_auto_formats_job_reads_day_first_when_the_feed_favours_it(spark, small_
     assert not diff_rows(got.collect(), datapull.wastewater_frame(spark, small_dir).collect())
     want = duck(str(folder)).execute(datapull.WASTEWATER_TABLE_AUTO_FORMATS_SQL).fetchall()
     assert not diff_rows(got.collect(), want)
+
+
+def test_plant_reporting_gaps_flag_only_gaps_over_a_week(spark):
+    # Made-up sample days.  P1 repeats a day, then waits exactly 7 days (not a
+    # gap) and then 8 days (a gap).  P2 is listed under two counties and waits
+    # 30 days.  P3 has a single day.
+    rows = [
+        ("A", "P1", D(2024, 1, 1)), ("A", "P1", D(2024, 1, 1)), ("A", "P1", D(2024, 1, 8)),
+        ("A", "P1", D(2024, 1, 16)),
+        ("A", "P2", D(2024, 2, 1)), ("A", "P2", D(2024, 3, 2)),
+        ("B", "P2", D(2024, 2, 1)), ("B", "P2", D(2024, 3, 2)),
+        ("C", "P3", D(2024, 5, 5)),
+    ]
+    samples = spark.createDataFrame(rows, "county string, wwtp_name string, date date")
+    got = sorted(tuple(r) for r in plant_reporting_gaps(samples).collect())
+    assert got == [
+        ("A", "P1", D(2024, 1, 8), D(2024, 1, 16), 8),
+        ("A", "P2", D(2024, 2, 1), D(2024, 3, 2), 30),
+        ("B", "P2", D(2024, 2, 1), D(2024, 3, 2), 30),
+    ]
