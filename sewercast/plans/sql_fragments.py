@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that the jobs' tests compare against.
+"""Shared pieces of the plain SQL that the jobs' tests compare against.
 
 Each job module states, as top-level constants, plain SQL over the raw tables
 (registered as views under their table names) that computes the same result
