@@ -9,6 +9,7 @@ token is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ OUT_SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_token
 # A single space between two visible characters always starts a new token.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 LONG_TEXT = 1 << 20
+LONG_PIECE = 1000
+# How byte-level tokenizers of this kind split text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,27 @@ class Limits:
     loss_tokens: int = 2048
 
 
+def fast_encoder(path: str):
+    """The tokenizer file's byte-level merges as a ``tiktoken`` encoding, which splits words several times faster.
+
+    ``None`` if the file's ids don't follow its order of merges, on which
+    that library relies.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    vocabulary, merges = model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+    if any(vocabulary.get(a + b) != 256 + i for i, (a, b) in enumerate(merges)):
+        return None
+    # Byte-level vocabularies write printable Latin-1 bytes as themselves and the rest as characters from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)
+             and i < 256 + len(merges)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordIds(dict):
     """Token ids (little-endian 32-bit) by piece of text, filled as pieces come up."""
 
@@ -49,9 +74,15 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.fast = fast_encoder(path)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.fast and len(piece) < LONG_PIECE and not any(t in piece for t in self.special):
+            found = self.fast.encode_ordinary(piece)
+        else:
+            found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = np.array(found, "<u4").tobytes()
         if len(self) < CACHED_WORDS and len(piece) < 64:
             self[piece] = ids
         return ids
