@@ -16,13 +16,14 @@ from sewercast.llm.labelled import labelled_sample
 
 FOLDS, HELD_OUT = 3, 1
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>", b"!?", b".,;:", b"\n", bytes(range(128, 256)))
+STATISTICS = len(CLASSES) + 10
 
 
 def text_statistics(data: bytes | None) -> list[float]:
     """Length, character shares, word lengths and repetition of a UTF-8 text; all zero without words."""
     words = data.split() if data else []
     if not words:
-        return [0.0] * (len(CLASSES) + 10)
+        return [0.0] * STATISTICS
     size, count = len(data), len(words)
     seen = Counter(words)
     lines = [line for line in data.split(b"\n") if line.strip()]
@@ -35,7 +36,7 @@ def text_statistics(data: bytes | None) -> list[float]:
 
 
 def statistics_matrix(texts: list[bytes | None]) -> np.ndarray:
-    return np.array([text_statistics(text) for text in texts], float).reshape(len(texts), -1)
+    return np.array([text_statistics(text) for text in texts], float).reshape(-1, STATISTICS)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Trees:
@@ -47,7 +48,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Trees:
                 [pa.array(statistics_matrix(texts).tolist(), pa.list_(pa.float64())), batch.column(1)], ["values", "label"])
 
     rows = labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT).mapInArrow(run, "values array<double>, label int").collect()
-    values = np.array([r["values"] for r in rows], float).reshape(len(rows), -1)
+    values = np.array([r["values"] for r in rows], float).reshape(-1, STATISTICS)
     return fit(values, np.array([r["label"] for r in rows], float))
 
 

@@ -57,7 +57,7 @@ def with_lexical_features(pages: DataFrame) -> DataFrame:
         "parameters": F.length(F.regexp_replace("url", "[^=&]", "")).cast("double"),
         "hyphens": F.length(F.regexp_replace("url", "[^-_%]", "")).cast("double"),
         "entropy": F.expr("""aggregate(
-            transform(array_distinct(split(url, '')), c -> (length(url) - length(replace(url, c, ''))) / length(url)),
+            transform(array_distinct(split(url, '')), c -> (length(url) - length(replace(url, c, ''))) / greatest(length(url), 1)),
             0D, (total, share) -> total - if(share > 0, share * log2(share), 0D))"""),
         "suffix": F.substring_index("host", ".", -1),
     })
