@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sewercast.functions.text import trimmed_text
+
 # Formats the lab feed's collection dates come in, in the order they are tried:
 # month-first, day-first, ISO.  "M" and "d" accept one or two digits.
 MONTH_FIRST = "M/d/yyyy"
@@ -26,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def date_text(c: Column | str) -> Column:
     """The trimmed text before its first space (drops a trailing `` 0:00``)."""
-    return F.substring_index(F.trim(_col(c)), " ", 1)
+    return F.substring_index(trimmed_text(c), " ", 1)
 
 
 def parse_mdy(c: Column | str) -> Column:
@@ -60,7 +62,7 @@ def rank_date_formats(df: DataFrame, column: str,
 def parse_iso_date(c: Column | str) -> Column:
     """ISO date, or ISO date-time text such as ``2024-07-21T00:00:00Z``, to a
     date.  Only the first ten characters are read, so no time-zone shift."""
-    return F.try_to_date(F.substring(F.trim(_col(c)), 1, 10), ISO)
+    return F.try_to_date(F.substring(trimmed_text(c), 1, 10), ISO)
 
 
 def yearday(d: Column | str) -> Column:

@@ -5,19 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sewercast.functions.text import trimmed_text
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def to_decimal(c: Column | str) -> Column:
+    """Read decimal text as a double.
+
+    Null for anything else, such as ``'12d'`` or hexadecimal numbers, which a
+    plain cast would accept.
+    """
+    text = trimmed_text(c)
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+
+
 def to_count(c: Column | str) -> Column:
     """Read text as a decimal number and truncate toward zero to an int.
 
     ``'12.0'`` and ``'12.9'`` give 12; empty text, ``'NA'``, other non-numbers
     and values outside the 32-bit range give null.
     """
-    as_double = F.trim(_col(c)).try_cast("double")
-    return as_double.try_cast("int")
+    return to_decimal(c).try_cast("int")
 
 
 def try_parse_int(c: Column | str) -> Column:
@@ -25,7 +39,7 @@ def try_parse_int(c: Column | str) -> Column:
 
     ``'12.0'`` gives null, as a strict integer parser would.
     """
-    text = F.trim(_col(c))
+    text = trimmed_text(c)
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Cell texts the feeds use for a missing value, compared after trimming.
 MISSING_MARKERS = ("", "NA")
 
+WHITE_SPACE = " \t\n\r\v\f"
+
+
+def trimmed_text(c: Column | str) -> Column:
+    """Text without white space at its ends, tabs and line breaks included."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
+
 
 def clean_text(c: Column | str) -> Column:
     """Trim outer white space and turn the feeds' missing markers into null.
@@ -16,18 +22,5 @@ def clean_text(c: Column | str) -> Column:
     Inner spaces and case are kept, so names such as
     ``"Harborview  Regional ..."`` (two spaces) still join exactly.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    trimmed = F.trim(col)
+    trimmed = trimmed_text(c)
     return F.when(~trimmed.isin(*MISSING_MARKERS), trimmed)
-
-
-def clean_text_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Apply :func:`clean_text` to every string column not in ``exclude``."""
-    return df.select(
-        *[
-            clean_text(f.name).alias(f.name)
-            if isinstance(f.dataType, StringType) and f.name not in exclude
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )

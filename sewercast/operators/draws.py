@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sewercast.operators.joins import broadcast_if_bounded
 
 DRAW_COLUMNS = ("run_id", "output", "draw", "name", "value")
 BAND_LEVELS = (0.025, 0.1, 0.5, 0.9, 0.975)
@@ -44,9 +43,11 @@ def unique_draws(draws: DataFrame) -> DataFrame:
 
 
 def finished_run_draws(draws: DataFrame, runs: DataFrame) -> DataFrame:
-    """Unique draw rows of finished runs, with the run's county and horizon."""
+    """Unique draw rows of finished runs, with the run's county and horizon.
+
+    Rows of other runs go before repeats are looked for."""
     finished = runs.where(F.col("status") == "finished").select("run_id", "county", "forecast_horizon")
-    return unique_draws(draws).join(broadcast_if_bounded(finished), "run_id", "inner")
+    return draws.select(*DRAW_COLUMNS).join(finished, "run_id", "inner").distinct()
 
 
 def select_variable(draws: DataFrame, text: str) -> DataFrame:
@@ -66,7 +67,7 @@ def forecast_only(draws: DataFrame, runs: DataFrame, variable: str = "data_hosp"
     Chosen by the number, not by column position."""
     rows = indexed(finished_run_draws(draws, runs), "pp", variable)
     last = rows.groupBy("run_id").agg(F.max("idx").alias("_max_idx"))
-    with_t = rows.join(broadcast_if_bounded(last), "run_id", "inner").withColumn(
+    with_t = rows.join(last, "run_id", "inner").withColumn(
         "_t", F.col("_max_idx") - F.col("forecast_horizon"))
     kept = with_t.where((F.col("idx") > F.col("_t")) & (F.col("idx") <= F.col("_t") + F.col("forecast_horizon")))
     return kept.select("run_id", "county", "draw", "idx", "value")
@@ -76,7 +77,7 @@ def drop_initial_rt(draws: DataFrame, runs: DataFrame, variable: str = "rt_vals"
     """Weekly reproduction-number draws without each run's smallest index."""
     rows = indexed(finished_run_draws(draws, runs), "gq", variable)
     first = rows.groupBy("run_id").agg(F.min("idx").alias("_min_idx"))
-    kept = rows.join(broadcast_if_bounded(first), "run_id", "inner").where(F.col("idx") != F.col("_min_idx"))
+    kept = rows.join(first, "run_id", "inner").where(F.col("idx") != F.col("_min_idx"))
     return kept.select("run_id", "county", "draw", "idx", "value")
 
 
@@ -135,7 +136,7 @@ def draws_to_wide(draws: DataFrame) -> DataFrame:
 
     The draw rows are hash-partitioned once by ``(run_id, output, draw)``;
     both aggregations after it reuse that partitioning.  The name list is a
-    small aggregate per run and output, broadcast after a size check.
+    small aggregate per run and output.
     """
     unique = unique_draws(draws)
     names = unique.select("run_id", "output", "name").distinct().groupBy("run_id", "output").agg(
@@ -145,7 +146,11 @@ def draws_to_wide(draws: DataFrame) -> DataFrame:
     per_name = (unique.repartition("run_id", "output", "draw")
                 .groupBy("run_id", "output", "draw", "name").agg(F.min("value").alias("value")))
     per_draw = per_name.groupBy("run_id", "output", "draw").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("_m"))
-    wide = per_draw.join(broadcast_if_bounded(names), ["run_id", "output"], "inner")
-    return wide.select("run_id", "output", "draw", "names",
-                       F.transform("names", lambda n: F.col("_m")[n]).alias("values"))
+        F.sort_array(F.collect_list(F.struct(variable_of("name").alias("v"), index_of("name").alias("i"),
+                                             F.col("name").alias("n"), "value"))).alias("_sorted"))
+    wide = per_draw.join(names, ["run_id", "output"], "inner")
+    # A complete draw is in the order of the names already; only one that lacks some is looked up by name.
+    by_name = F.map_from_entries(F.transform("_sorted", lambda s: F.struct(s["n"], s["value"])))
+    values = F.when(F.size("_sorted") == F.size("names"), F.transform("_sorted", lambda s: s["value"])).otherwise(
+        F.transform("names", lambda n: by_name[n]))
+    return wide.select("run_id", "output", "draw", "names", values.alias("values"))

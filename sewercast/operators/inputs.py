@@ -20,7 +20,6 @@ from sewercast.operators.series import hospital_daily, hospital_date_bounds
 
 # Initial-state rule: from the first hospital count H, the total infected is
 # H / 1.5 * 5, a quarter of it infectious and the rest exposed.
-HOSP_TO_TOTAL = 5 / 1.5
 INFECTIOUS_SHARE = 1 / 4
 CHANGE_POINT_STEP = 7
 

@@ -34,6 +34,7 @@ from sewercast.plans.sql_fragments import (
     mixed_date,
     ranked_date,
     strict_int,
+    decimal,
     to_count,
 )
 from sewercast.session import output_root
@@ -102,7 +103,7 @@ UNION ALL
 SELECT 'hosp_reports', row_no, 'hospitalized_covid_confirmed_patients', hospitalized_covid_confirmed_patients
 FROM hosp_reports
 WHERE {clean('hospitalized_covid_confirmed_patients')} IS NOT NULL
-  AND TRY_CAST(trim(hospitalized_covid_confirmed_patients) AS DOUBLE) IS NULL
+  AND {decimal('hospitalized_covid_confirmed_patients')} IS NULL
 """
 
 

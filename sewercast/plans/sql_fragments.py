@@ -13,13 +13,18 @@ MONTH_FIRST_RE = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def trimmed(c: str) -> str:
+    """Text without outer spaces, tabs and line breaks."""
+    return f"trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
 def clean(c: str) -> str:
     """Trimmed text, null for empty text and ``NA``."""
-    return f"(CASE WHEN trim({c}) IN ('', 'NA') THEN NULL ELSE trim({c}) END)"
+    return f"(CASE WHEN {trimmed(c)} IN ('', 'NA') THEN NULL ELSE {trimmed(c)} END)"
 
 
 def _date_text(c: str) -> str:
-    return f"split_part(trim({c}), ' ', 1)"
+    return f"split_part({trimmed(c)}, ' ', 1)"
 
 
 def mdy(c: str) -> str:
@@ -57,17 +62,23 @@ def mixed_date(c: str) -> str:
     )
 
 
+def decimal(c: str) -> str:
+    """Decimal text to a double."""
+    return (f"(CASE WHEN regexp_matches({trimmed(c)}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST({trimmed(c)} AS DOUBLE) END)")
+
+
 def to_count(c: str) -> str:
     """Decimal text truncated toward zero to a 32-bit integer."""
-    d = f"TRY_CAST(trim({c}) AS DOUBLE)"
+    d = decimal(c)
     return (f"(CASE WHEN {d} >= -2147483648 AND {d} < 2147483648 "
             f"THEN CAST(trunc({d}) AS INTEGER) END)")
 
 
 def strict_int(c: str) -> str:
     """Optional sign and digits only, to a 32-bit integer."""
-    return (f"(CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+$') "
-            f"THEN TRY_CAST(trim({c}) AS INTEGER) END)")
+    return (f"(CASE WHEN regexp_matches({trimmed(c)}, '^[+-]?[0-9]+$') "
+            f"THEN TRY_CAST({trimmed(c)} AS INTEGER) END)")
 
 
 def epi_wednesday(d: str) -> str:

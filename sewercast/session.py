@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,8 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Uses the session's checkpoint directory (``spark.checkpoint.dir`` or one
-    set on the context).  Only when none is configured, as in a local test
-    session, a fresh local folder is created and set.
+    set on the context).  A session on this machine alone gets a fresh local
+    folder if none is configured; on a cluster that is an error, as its
+    machines don't see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         configured = tempfile.mkdtemp(prefix="sewercast-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -58,10 +62,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder the jobs write their tables and exports under.
 
-    ``sewercast.output.dir`` when the session sets it, else a fixed folder
+    ``spark.sewercast.output.dir`` when the session sets it, else a fixed folder
     under the checkpoint root, so reruns replace earlier output.
     """
-    configured = spark.conf.get("sewercast.output.dir", None)
+    configured = spark.conf.get("spark.sewercast.output.dir", None)
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark).rstrip('/')}/sewercast-output"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sewercast.functions.dates import MIXED_DATE_FORMATS, parse_mdy, parse_mixed_dates, rank_date_formats
+from sewercast.functions.numbers import to_decimal
 from sewercast.functions.text import clean_text
 
 LAB_COLUMNS = (
@@ -103,5 +104,5 @@ def parse_problems(lab_raw: DataFrame, hosp_raw: DataFrame) -> DataFrame:
                    parse_mixed_dates("sample_collect_date"))
     hosp_date = problems(hosp_raw, "hosp_reports", "row_no", "todays_date", parse_mdy("todays_date"))
     hosp_count = problems(hosp_raw, "hosp_reports", "row_no", "hospitalized_covid_confirmed_patients",
-                          F.trim(F.col("hospitalized_covid_confirmed_patients")).try_cast("double"))
+                          to_decimal("hospitalized_covid_confirmed_patients"))
     return lab.unionByName(hosp_date).unionByName(hosp_count)

@@ -96,6 +96,10 @@ SCHEMAS = {
 }
 
 
+# Beyond the age of any file that a backfill may land.
+ANY_AGE = "36500d"
+
+
 def table_path(table_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of one Parquet file per table."""
     return f"{table_dir.rstrip('/')}/{name}.parquet"
@@ -114,8 +118,12 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a raw table's landing files as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read a raw table's landing files as a stream with its declared schema.
+
+    Files count however old they are: by default, a stream skips files that
+    were last changed a week or more before the newest one it has seen.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table_glob(table_dir, name)).select(*SCHEMAS[name].fieldNames())

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         extra={
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ansi.enabled": "true",
-            "sewercast.output.dir": str(tmp_path_factory.mktemp("output")),
+            "spark.sewercast.output.dir": str(tmp_path_factory.mktemp("output")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -99,15 +99,15 @@ def test_auto_formats_job_reads_day_first_when_the_feed_favours_it(spark, small_
     # day-first text: made up for the test, so that day-first wins the ranking.
     folder = tmp_path / "tables"
     folder.mkdir()
-    for name in RAW_TABLES:
-        shutil.copy(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
+    for name in set(RAW_TABLES) - {"lab_results"}:
+        shutil.copyfile(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
     raw = spark.read.parquet(f"{small_dir}/lab_results.parquet")
     day_first = F.date_format(parse_mixed_dates("sample_collect_date"), "d/M/yyyy")
     rewritten = raw.withColumn("sample_collect_date", F.coalesce(day_first, F.col("sample_collect_date")))
     staged = tmp_path / "staged"
     rewritten.coalesce(1).write.parquet(str(staged))
     (part,) = staged.glob("part-*.parquet")
-    shutil.copy(part, folder / "lab_results.parquet")
+    shutil.copyfile(part, folder / "lab_results.parquet")
     assert datapull.ranked_date_formats(spark, str(folder))[0] == DAY_FIRST
     got = datapull.wastewater_table_auto_formats_job(spark, str(folder))
     assert not diff_rows(got.collect(), datapull.wastewater_frame(spark, small_dir).collect())
