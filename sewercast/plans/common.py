@@ -17,6 +17,9 @@ from sewercast.session import checkpoint_root
 from sewercast.sources.feeds import read_crosswalk, read_wastewater_feed
 from sewercast.sources.tables import read_table
 
+# Files a county's draws are dealt over, so no county is one task's work.
+DRAW_FILES = 8
+
 
 def lab_feed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The lab feed, trimmed, null markers removed, date parsed."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sewercast.functions.numbers import to_count, to_decimal
 from sewercast.functions.text import clean_text
-from sewercast.plans.exports import forecast_export_job
+from sewercast.plans.exports import flag_incomplete, forecast_export_job
 from sewercast.plans.forecast import forecast_all_counties
 from sewercast.plans.streams import stream_hospital_daily_job
 from sewercast.session import checkpoint_root, output_root
@@ -66,3 +66,12 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def test_incomplete_output_of_finished_runs_is_flagged(spark):
+    runs = spark.createDataFrame([(1, "finished", 2), (2, "finished", 2), (3, "failed", 2)], "run_id long, status string, n_samples int")
+    rows = [(run, output, draw, "a", 1.0) for run in (1, 2, 3) for output in ("pp", "gq", "samples") for draw in (1, 2)]
+    draws = spark.createDataFrame([r for r in rows if r[:3] not in ((2, "gq", 2), (3, "pp", 1))],
+                                  "run_id long, output string, draw int, name string, value double")
+    with pytest.warns(UserWarning, match="1 finished runs"):
+        assert [r[0] for r in flag_incomplete(spark, draws, runs).collect()] == [2]
