@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sewercast.operators import draws as dr
 from sewercast.operators import runs as rn
-from sewercast.plans.series import RUN_MODEL_INPUTS_SQL, run_model_inputs_job
+from sewercast.operators.scores import forecast_scores
+from sewercast.plans.common import stored
+from sewercast.plans.datapull import DAILY_HOSPITALIZATIONS_SQL, daily_hospitalizations_job
+from sewercast.plans.series import (
+    RUN_MODEL_INPUTS_SQL, RUN_WINDOW_RESOLUTION_SQL, run_model_inputs_job, run_window_resolution_job,
+)
 from sewercast.sources.tables import read_table
 
 
@@ -243,3 +248,37 @@ SELECT f.run_id AS failed_run_id, f.county, f.submitted_at AS failed_at,
        p.run_id AS restart_run_id, p.submitted_at AS restarted_at
 FROM f LEFT JOIN p ON p.failed_run_id = f.run_id AND p.rk = 1
 """
+
+
+def forecast_scores_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each finished run's forecast days scored against the counts reported later."""
+    return forecast_scores(stored(forecast_only_job(spark, table_dir)), _runs(spark, table_dir),
+                           run_window_resolution_job(spark, table_dir), daily_hospitalizations_job(spark, table_dir))
+
+
+FORECAST_SCORES_SQL = f"""
+WITH f AS ({FORECAST_ONLY_SQL}), w AS ({RUN_WINDOW_RESOLUTION_SQL}), h AS ({DAILY_HOSPITALIZATIONS_SQL}),
+t AS (
+  SELECT run_id, w.county, hosp_start, max(idx) - any_value(forecast_horizon) AS t
+  FROM f JOIN model_runs r USING (run_id) JOIN w USING (run_id) GROUP BY run_id, w.county, hosp_start
+),
+l AS (
+  SELECT run_id, arg_max(hospitalizations, date) AS last FROM t JOIN h ON h.county = t.county
+  WHERE hospitalizations IS NOT NULL AND date BETWEEN hosp_start AND hosp_start + CAST(t - 1 AS INTEGER) GROUP BY run_id
+),
+x AS (SELECT run_id, idx, value FROM f WHERE NOT isnan(value)),
+p AS (SELECT a.run_id, a.idx, avg(abs(a.value - b.value)) / 2 AS spread FROM x a JOIN x b USING (run_id, idx) GROUP BY a.run_id, a.idx),
+d AS (SELECT DISTINCT run_id, county, idx FROM f),
+o AS (
+  SELECT d.*, CAST(idx - t AS INTEGER) AS ahead, hosp_start + idx - 1 AS date, h.hospitalizations AS observed, last
+  FROM d JOIN t USING (run_id) LEFT JOIN h ON h.county = d.county AND h.date = hosp_start + idx - 1 LEFT JOIN l USING (run_id)
+),
+s AS (
+  SELECT run_id, idx, count(*) AS n, quantile_cont(value, [0.025, 0.5, 0.975]) AS q, avg(abs(value - observed)) AS off
+  FROM x JOIN o USING (run_id, idx) GROUP BY run_id, idx
+)
+SELECT run_id, idx, county, ahead, date, coalesce(n, 0) AS n, observed, q[2] AS median, q[1] AS q025, q[3] AS q975,
+       abs(q[2] - observed) AS abs_error, observed BETWEEN q[1] - 1e-6 AND q[3] + 1e-6 AS inside_95,
+       off - spread AS crps, abs(last - observed) AS last_error
+FROM o LEFT JOIN s USING (run_id, idx) LEFT JOIN p USING (run_id, idx)
+"""
