@@ -133,3 +133,15 @@ def test_plant_reporting_gaps_flag_only_gaps_over_a_week(spark):
         ("A", "P2", D(2024, 2, 1), D(2024, 3, 2), 30),
         ("B", "P2", D(2024, 2, 1), D(2024, 3, 2), 30),
     ]
+
+
+def test_restart_is_the_first_later_finished_launch_with_equal_options(spark):
+    from sewercast.operators.runs import run_restarts
+
+    rows = [(1, "A", None, 1, "failed"), (2, "A", None, 1, "finished"), (3, "A", None, 3, "finished"), (4, "A", None, 3, "finished"),
+            (5, "A", "2024-01-01", 2, "finished"), (6, "B", None, 2, "failed"), (7, "A", None, 3, "failed"), (8, "A", None, None, "failed")]
+    runs = spark.createDataFrame(rows, "run_id long, county string, start_date string, second int, status string").selectExpr(
+        "run_id", "county", "start_date", "cast(null as string) end_date", "1 n_samples", "0 n_discard_initial", "7 forecast_horizon",
+        "timestamp_seconds(second) submitted_at", "status")
+    found = {r["failed_run_id"]: r["restart_run_id"] for r in run_restarts(runs).collect()}
+    assert found == {1: 3, 6: None, 7: None, 8: None}
