@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sewercast.llm.common import read_table, stored
 from sewercast.llm.decontaminate import drop_contaminated
 from sewercast.llm.lines import drop_recurring_lines
-from sewercast.llm.packing import pack_frame
+from sewercast.llm.packing import default_tokenizer, pack_examples
 from sewercast.llm.quality import keep_good_documents
 from sewercast.llm.simhash import keep_one_per_group
 
@@ -40,8 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of all remaining documents, packed into training sequences."""
-    return pack_frame(docs)
+    """Token ids of all remaining documents, packed into training sequences."""
+    return pack_examples(docs, default_tokenizer())
 
 
 STAGES = [

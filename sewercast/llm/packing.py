@@ -204,13 +204,8 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def pack_frame(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Packed pieces of ``docs`` with a checksum in place of the ids."""
-    return pack_examples(docs, tokenizer_path or default_tokenizer()).select(
+def pack_documents_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, with a checksum in place of the ids."""
+    return pack_examples(read_table(spark, table_dir, "documents"), default_tokenizer()).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "loss_tokens")
-
-
-def pack_documents_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_frame(read_table(spark, table_dir, "documents"))

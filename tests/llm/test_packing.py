@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sewercast.llm.packing import Limits, WordIds, fill_sequences, pack_examples
 
 pytest.importorskip("tokenizers")
@@ -54,6 +55,14 @@ def test_sequences_hold_every_token_once_within_all_limits(spark, tokenizer_path
         assert group.offset.tolist() == [0, *group.length.cumsum()[:-1]]
 
 
+def test_the_pipelines_sequences_hold_the_ids(spark, tokenizer_path):
+    docs = spark.createDataFrame([(1, "Hello there."), (2, "word " * 3000)], "doc_id long, text string")
+    packed = corpus_pipeline.pack(spark, docs, "").toPandas().sort_values("start")
+    words = WordIds(tokenizer_path)
+    for doc_id, text in docs.collect():
+        assert b"".join(packed[packed.doc_id == doc_id].token_ids) == words.encode(text) + b"\1\0\0\0"
+
+
 def test_little_padding_and_empty_input(spark, tokenizer_path):
     sizes = np.random.default_rng(1).integers(1, 2048, 3000)
     needs = np.stack([sizes, np.ones_like(sizes), sizes], 1).astype(float)
