@@ -44,6 +44,20 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with the column ``key``, a number of its own for each row, in the order of ``doc_id``.
+
+    The ids themselves serve if every row has one that no other row has.
+    Otherwise the sorted rows are numbered and stored, those without an id last.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    if docs.groupBy(doc_id.alias("id")).count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn(key, doc_id)
+    # The text's hash spreads rows that share an id, or have none, over several tasks.
+    rows = docs.orderBy(doc_id.asc_nulls_last(), F.xxhash64("text"))
+    return stored(rows.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def text_rows(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list]]:
     """Each Arrow batch with the Python values of its text column."""
     for batch in batches:

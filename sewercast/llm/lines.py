@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sewercast.llm.common import read_table, stored, text_rows
+from sewercast.llm.common import read_table, stored, text_rows, with_row_key
 
 MIN_TOKENS = 5
 LEADING_TOKENS = 4
@@ -45,7 +45,9 @@ def line_keys(data: bytes | None, min_tokens: int, leading: int) -> Iterator[tup
             yield number, leaf, xxhash.xxh64_intdigest(b" ".join(tokens)), codes
 
 
-def line_table(docs: DataFrame, min_tokens: int = MIN_TOKENS, leading: int = LEADING_TOKENS) -> DataFrame:
+def line_table(docs: DataFrame, min_tokens: int = MIN_TOKENS, leading: int = LEADING_TOKENS, key: str = "doc_id") -> DataFrame:
+    """The lines of each text with enough tokens; ``doc`` is the row's number in the column ``key``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_rows(batches):
             rows = [(doc, *key) for doc, text in zip(batch.column(0).to_pylist(), texts, strict=True)
@@ -57,15 +59,10 @@ def line_table(docs: DataFrame, min_tokens: int = MIN_TOKENS, leading: int = LEA
                      *[pa.array(np.array(c, np.uint64).view(np.int64)) for c in (leaf, line)], pa.array(codes)],
                     ["doc", "number", "leaf", "line", "codes"])
 
-    return docs.select(_document(), F.col("text").cast("binary")).mapInArrow(
+    return docs.select(F.col(key).cast("long"), F.col("text").cast("binary")).mapInArrow(
         run, "doc long, number int, leaf long, line long, codes binary")
 
 
-def _document() -> F.Column:
-    """Document number for ordering; rows without an id count as one document, the last."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")
-
-
 def match_templates(codes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """The template number of each line of one leaf, and the templates' codes."""
     templates = np.empty_like(codes)
@@ -139,11 +136,14 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, leading:
     """``docs`` with recurring lines cut from ``text``, and the array ``dropped_lines`` of their numbers from 0.
 
     Every row stays, even if no line of it does.  Lines with fewer than
-    ``min_tokens`` tokens stay.  Repeats inside one document, and between
-    rows that share an id, are no recurrence across documents.  Null texts
-    stay null.  A column that is already called ``dropped_lines`` is replaced.
+    ``min_tokens`` tokens stay.  Repeats inside one document are no
+    recurrence across documents.  Each row is a document of its own, also if
+    it shares its id with others or has none.  Null texts stay null.  A column
+    that is already called ``dropped_lines`` is replaced.
     """
-    lines = stored(line_table(docs, min_tokens, leading), "lines")
+    kept = [c for c in docs.columns if c.lower() != "dropped_lines"]
+    rows = with_row_key(docs.select(*[F.col(f"`{c}`") for c in kept]), "_doc")
+    lines = stored(line_table(rows, min_tokens, leading, "_doc"), "lines")
     drops = (lines.join(recurring_lines(lines, similarity), ["leaf", "line"]).where(F.col("doc") != F.col("first"))
              .groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("dropped_lines")))
 
@@ -157,8 +157,6 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS, leading:
 
         return pd.Series([cut(t, n) for t, n in zip(texts, numbers, strict=True)], dtype=object)
 
-    kept = [c for c in docs.columns if c.lower() != "dropped_lines"]
-    rows = docs.select(*[F.col(f"`{c}`") for c in kept], _document().alias("_doc"))
     drops = drops.withColumnRenamed("doc", "_doc")
     joined = rows.join(drops, "_doc", "left").drop("_doc")
     return joined.withColumn("text", without("text", "dropped_lines")).withColumn(

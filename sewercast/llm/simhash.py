@@ -13,7 +13,6 @@ distinct branches are searched.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sewercast.llm.common import read_table, stored, text_rows, words_of
+from sewercast.llm.common import read_table, stored, text_rows, with_row_key, words_of
 from sewercast.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -195,11 +194,11 @@ def simhash_groups_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id.
+    """``docs`` with one row of each near-duplicate group, that with the smallest id.
 
-    Of rows that share this id one stays.  Rows without an id stay.
+    Rows that share an id, or have none, are told apart by their texts alone.
     """
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return reduce(DataFrame.unionByName, [kept, docs.where(F.col("doc_id").isNull())]).select(docs.columns)
+    rows = with_row_key(docs, "_row")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)

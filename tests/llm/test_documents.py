@@ -129,6 +129,17 @@ def test_recurring_lines_go_from_later_documents(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_are_documents_of_their_own(spark):
+    shared = "the same long line stands in several texts"
+    texts = [(None, shared + "\nowls sleep in the old barn"), (None, "foxes run over the wet field\n" + shared),
+             (7, "seven ships left the quiet harbour\n" + shared), (7, "a baker sells bread near the bridge"), (9, shared)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = sorted(((r["doc_id"], r["text"]) for r in drop_recurring_lines(docs).collect()), key=str)
+    assert found == sorted([(None, "owls sleep in the old barn"), (None, "foxes run over the wet field"), texts[2], texts[3], (9, "")], key=str)
+    copies = spark.createDataFrame([*texts, texts[0], texts[3]], docs.schema)
+    assert sorted(map(tuple, keep_one_per_group(copies).collect()), key=str) == sorted(texts, key=str)
+
+
 def test_leaves_parsed_in_parts_give_one_template(spark, monkeypatch):
     monkeypatch.setattr("sewercast.llm.lines.LEAF_LINES", 5)
     docs = frame(spark, [f"Report made by the office for visitor name{chr(97 + i)} at noon today" for i in range(26)])
