@@ -4,6 +4,8 @@ Lines descend a tree of fixed depth: first by their number of tokens, then by
 their leading tokens, where any token with a digit counts as a variable
 field.  In a leaf, a line joins the most similar template if enough of its
 tokens agree, and the template's differing tokens become variable fields too.
+Lines that differ must have several constant tokens in common; table rows and
+short formulas have not, and recur only as exact copies.
 A template that several documents share stays in the document with the
 smallest id and is dropped from the others.
 """
@@ -26,6 +28,7 @@ from sewercast.llm.common import read_table, stored, text_rows, with_row_key
 MIN_TOKENS = 5
 LEADING_TOKENS = 4
 SIMILARITY = 0.8
+CONSTANT_TOKENS = 5  # that different lines of one template share at least
 LEAF_LINES = 5_000
 VARIABLE = re.compile(rb"\S*[0-9]\S*")
 FIELD = b"<*>"
@@ -35,11 +38,16 @@ def line_keys(data: bytes | None, min_tokens: int, leading: int) -> Iterator[tup
     """Number, leaf, hash and token codes of each line with enough tokens.
 
     A code is one byte per token, 0 for a variable field.  Codes only weigh
-    how similar two lines are; equality goes by the hash.
+    how similar two lines are; equality goes by the hash.  A line with few
+    constant tokens is a leaf of its own, which only its exact copies share.
     """
     for number, line in enumerate((data or b"").split(b"\n")):
         tokens = VARIABLE.sub(FIELD, line).split()
         if len(tokens) >= min_tokens:
+            if len(tokens) - tokens.count(FIELD) < CONSTANT_TOKENS:
+                exact = xxhash.xxh64_intdigest(b" ".join(line.split()), 1)  # seeded: no other leaf has this hash
+                yield number, exact, exact, b""
+                continue
             leaf = xxhash.xxh64_intdigest(b" ".join([str(len(tokens)).encode(), *tokens[:leading]]))
             codes = bytes([0 if t == FIELD else crc32(t) % 255 + 1 for t in tokens])
             yield number, leaf, xxhash.xxh64_intdigest(b" ".join(tokens)), codes
@@ -69,7 +77,8 @@ def match_templates(codes: np.ndarray, similarity: float) -> tuple[np.ndarray, n
     count, chosen = 0, np.empty(len(codes), int)
     for i, line in enumerate(codes):
         if count:
-            alike = (templates[:count] == line).mean(axis=1)
+            same = templates[:count] == line
+            alike = np.where((same & (line > 0)).sum(axis=1) >= CONSTANT_TOKENS, same.mean(axis=1), -1)
             best = int(alike.argmax())
             if alike[best] >= similarity:
                 templates[best][templates[best] != line] = 0

@@ -140,6 +140,13 @@ def test_rows_with_repeated_or_missing_ids_are_documents_of_their_own(spark):
     assert sorted(map(tuple, keep_one_per_group(copies).collect()), key=str) == sorted(texts, key=str)
 
 
+def test_tables_and_short_formulas_recur_only_as_exact_copies(spark):
+    texts = ["12 40 7 9 31\nthe shop opens on monday", "5 5 80 2 1\nthe shop opens on friday\n5 the shop opens on",
+             "the shop opens on monday\n12 40 7 9 31"]
+    rows = {r["doc_id"]: r["text"] for r in drop_recurring_lines(frame(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_leaves_parsed_in_parts_give_one_template(spark, monkeypatch):
     monkeypatch.setattr("sewercast.llm.lines.LEAF_LINES", 5)
     docs = frame(spark, [f"Report made by the office for visitor name{chr(97 + i)} at noon today" for i in range(26)])
