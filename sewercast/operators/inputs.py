@@ -83,6 +83,25 @@ def resolve_launches(hosp: DataFrame, launches: DataFrame) -> DataFrame:
     ).withColumn("hosp_start", F.coalesce("given_start", lo)).withColumn("hosp_end", F.coalesce("given_end", hi))
 
 
+def run_windows(hosp: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each run's hospital and wastewater windows, absent bounds filled from
+    the data, with the hospital days found there and ``last_obstime``, the
+    day index of the last one.  What has no data is null; the run stays."""
+    launches = runs.select(F.col("run_id").alias("launch_id"), "county", "start_date", "end_date")
+    resolved = resolve_launches(hosp, launches)
+    in_window = hospital_daily(hosp).join(broadcast_if_bounded(resolved), "county", "inner").where(
+        F.col("date").between(F.col("hosp_start"), F.col("hosp_end")))
+    per_run = in_window.groupBy("launch_id").agg(
+        F.count(F.lit(1)).alias("hosp_days"), F.min("date").alias("first_obs"), F.max("date").alias("last_obs"))
+    return resolved.join(per_run, "launch_id", "left").select(
+        F.col("launch_id").alias("run_id"), "county", "hosp_start", "hosp_end",
+        F.coalesce("hosp_days", F.lit(0)).alias("hosp_days"), "first_obs", "last_obs",
+        F.coalesce("given_start", "first_obs").alias("ww_start"),
+        F.coalesce("given_end", "last_obs").alias("ww_end"),
+        (F.datediff("last_obs", "hosp_start") + 1).cast("int").alias("last_obstime"),
+    )
+
+
 def launch_hospital_series(hosp: DataFrame, resolved: DataFrame) -> DataFrame:
     """Each launch's windowed, day-indexed hospital rows.
 

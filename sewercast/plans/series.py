@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from sewercast.functions.dates import epiweek, epiyear
 from sewercast.operators import inputs as inp
 from sewercast.operators import series as ser
-from sewercast.operators.joins import broadcast_if_bounded
 from sewercast.plans import common
 from sewercast.plans.datapull import wastewater_frame
 from sewercast.plans.sql_fragments import DAILY_CTE, HOSPITAL_CTE, epiweek as sql_epiweek, epiyear as sql_epiyear
@@ -245,23 +244,7 @@ FROM j
 
 def run_window_resolution_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each launch's resolved hospital and wastewater windows."""
-    hosp = common.hospital(spark, table_dir)
-    runs = read_table(spark, table_dir, "model_runs")
-    launches = runs.select(F.col("run_id").alias("launch_id"), "county", "start_date", "end_date")
-    resolved = inp.resolve_launches(hosp, launches)
-    daily = ser.hospital_daily(hosp)
-    in_window = daily.join(broadcast_if_bounded(resolved), "county", "inner").where(
-        F.col("date").between(F.col("hosp_start"), F.col("hosp_end")))
-    per_run = in_window.groupBy("launch_id").agg(
-        F.count(F.lit(1)).alias("hosp_days"), F.min("date").alias("first_obs"), F.max("date").alias("last_obs"))
-    out = resolved.join(per_run, "launch_id", "left")
-    return out.select(
-        F.col("launch_id").alias("run_id"), "county", "hosp_start", "hosp_end",
-        F.coalesce("hosp_days", F.lit(0)).alias("hosp_days"), "first_obs", "last_obs",
-        F.coalesce("given_start", "first_obs").alias("ww_start"),
-        F.coalesce("given_end", "last_obs").alias("ww_end"),
-        (F.datediff("last_obs", "hosp_start") + 1).cast("int").alias("last_obstime"),
-    )
+    return inp.run_windows(common.hospital(spark, table_dir), read_table(spark, table_dir, "model_runs"))
 
 
 RUN_WINDOW_RESOLUTION_SQL = f"""

@@ -8,6 +8,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# With this on, Spark 4.1 can take a union of shuffled tables for one that is
+# still dealt out by their keys, and then split groups in two.
+SAFE_UNIONS = {"spark.sql.unionOutputPartitioning": "false"}
+
 # Settings the jobs are written for.  Adaptive execution coalesces the small
 # post-aggregation shuffles and splits skewed join partitions at run time; UTC
 # keeps timestamp arithmetic free of the session's local zone.
@@ -16,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    **SAFE_UNIONS,
 }
 
 
@@ -38,8 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Uses the session's checkpoint directory (``spark.checkpoint.dir`` or one
     set on the context).  A session on this machine alone gets a fresh local
     folder if none is configured; on a cluster that is an error, as its
-    machines don't see each other's folders.
+    machines don't see each other's folders.  Also gives a session that was
+    not built here the setting its results depend on.
     """
+    for key, value in SAFE_UNIONS.items():
+        spark.conf.set(key, value)
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
