@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from sewercast.operators import forecast as fc
 from sewercast.operators.draws import index_of, variable_of
 from sewercast.operators.inputs import run_windows
 from sewercast.operators.joins import broadcast_if_bounded
+from sewercast.operators.runs import run_restarts
 from sewercast.operators.series import hospital_daily
 from sewercast.plans import common
 from sewercast.plans.datapull import wastewater_frame
@@ -22,6 +24,7 @@ from sewercast.plans.exports import write_results
 from sewercast.plans.forecast import fitted
 from sewercast.session import output_root
 from sewercast.sources.tables import read_table
+from sewercast.streaming.kept import merge_rows, read_merged, stream_location
 
 WINDOW = ("county", "hosp_start", "hosp_end", "ww_start", "ww_end")
 
@@ -78,3 +81,46 @@ def forecast_launches_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hospital forecast of every launch in the run table, with all its result files."""
     return forecast_launches(common.hospital(spark, table_dir), wastewater_frame(spark, table_dir),
                              read_table(spark, table_dir, "model_runs"), f"{output_root(spark)}/launches")
+
+
+RELAUNCHED = StructType([StructField("run_id", LongType()), StructField("finished_at", TimestampType())])
+
+
+def relaunch_failed(spark: SparkSession, table_dir: str, out_dir: str, log_path: str) -> None:
+    """Forecast every failed run again, with its own options, that no later run has finished.
+
+    Those whose result files are written are kept in a list at ``log_path`` and left alone by the next call, so
+    a call that was cut short goes on where it stopped and one with nothing to do reads only the run table.
+    Runs without hospital data stay failed until there are some."""
+    runs = read_table(spark, table_dir, "model_runs")
+    waiting = run_restarts(runs).where("restart_run_id is null").select(F.col("failed_run_id").alias("run_id"))
+    waiting = waiting.join(read_merged(spark, log_path, RELAUNCHED), "run_id", "left_anti")
+    again = common.stored(runs.join(waiting, "run_id", "left_semi"))
+    if again.isEmpty():
+        return
+    draws = forecast_launches(common.hospital(spark, table_dir), wastewater_frame(spark, table_dir), again, out_dir)
+    finished = draws.where("value is not null").select("run_id").distinct().withColumn("finished_at", F.current_timestamp())
+    merge_rows(finished, log_path, ["run_id"], ["finished_at"], buckets=1)
+
+
+def run_restarts_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each failed launch with the launch that restarted it, if any.  Those without one are launched again."""
+    relaunch_failed(spark, table_dir, f"{output_root(spark)}/launches", f"{stream_location(spark, 'relaunched', table_dir)}/runs")
+    return run_restarts(read_table(spark, table_dir, "model_runs"))
+
+
+RUN_RESTARTS_SQL = """
+WITH f AS (SELECT * FROM model_runs WHERE status = 'failed'),
+d AS (SELECT * FROM model_runs WHERE status = 'finished'),
+p AS (
+  SELECT f.run_id AS failed_run_id, d.run_id, d.submitted_at,
+         row_number() OVER (PARTITION BY f.run_id ORDER BY d.submitted_at, d.run_id) AS rk
+  FROM f JOIN d ON f.county IS NOT DISTINCT FROM d.county
+   AND f.start_date IS NOT DISTINCT FROM d.start_date AND f.end_date IS NOT DISTINCT FROM d.end_date
+   AND f.n_samples IS NOT DISTINCT FROM d.n_samples AND f.n_discard_initial IS NOT DISTINCT FROM d.n_discard_initial
+   AND f.forecast_horizon IS NOT DISTINCT FROM d.forecast_horizon AND d.submitted_at > f.submitted_at
+)
+SELECT f.run_id AS failed_run_id, f.county, f.submitted_at AS failed_at,
+       p.run_id AS restart_run_id, p.submitted_at AS restarted_at
+FROM f LEFT JOIN p ON p.failed_run_id = f.run_id AND p.rk = 1
+"""

@@ -228,28 +228,6 @@ FROM c JOIN f ON f.county = c.county AND f.rk = 1
 """
 
 
-def run_restarts_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each failed launch with the launch that restarted it, if any."""
-    return rn.run_restarts(_runs(spark, table_dir))
-
-
-RUN_RESTARTS_SQL = """
-WITH f AS (SELECT * FROM model_runs WHERE status = 'failed'),
-d AS (SELECT * FROM model_runs WHERE status = 'finished'),
-p AS (
-  SELECT f.run_id AS failed_run_id, d.run_id, d.submitted_at,
-         row_number() OVER (PARTITION BY f.run_id ORDER BY d.submitted_at, d.run_id) AS rk
-  FROM f JOIN d ON f.county IS NOT DISTINCT FROM d.county
-   AND f.start_date IS NOT DISTINCT FROM d.start_date AND f.end_date IS NOT DISTINCT FROM d.end_date
-   AND f.n_samples IS NOT DISTINCT FROM d.n_samples AND f.n_discard_initial IS NOT DISTINCT FROM d.n_discard_initial
-   AND f.forecast_horizon IS NOT DISTINCT FROM d.forecast_horizon AND d.submitted_at > f.submitted_at
-)
-SELECT f.run_id AS failed_run_id, f.county, f.submitted_at AS failed_at,
-       p.run_id AS restart_run_id, p.submitted_at AS restarted_at
-FROM f LEFT JOIN p ON p.failed_run_id = f.run_id AND p.rk = 1
-"""
-
-
 def forecast_scores_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each finished run's forecast days scored against the counts reported later."""
     return forecast_scores(stored(forecast_only_job(spark, table_dir)), _runs(spark, table_dir),

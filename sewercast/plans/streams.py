@@ -23,7 +23,7 @@ from sewercast.plans.quality import LAB_RESULTS_LATEST_SQL
 from sewercast.streaming import hospital as hosp_stream
 from sewercast.streaming import lab as lab_stream
 from sewercast.streaming import wastewater as ww_stream
-from sewercast.streaming.changelog import stream_location
+from sewercast.streaming.kept import stream_location
 
 
 def stream_lab_results_clean_job(spark: SparkSession, table_dir: str) -> DataFrame:

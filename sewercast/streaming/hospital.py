@@ -26,11 +26,11 @@ from pyspark.sql.types import (
 
 from sewercast.operators.hospital import hospital_table
 from sewercast.sources.tables import stream_table
-from sewercast.streaming.changelog import (
-    fold_changes, newest_per_key, read_changes, run_until_caught_up, write_changes,
-)
+from sewercast.streaming.kept import BATCH, merge_rows, read_merged, run_until_caught_up
 
 DAY_KEYS = ["county", "date"]
+# County-days are few, so a few files hold them.
+DAY_BUCKETS = 4
 
 FIRST_ROW = StructType([
     StructField("row_no", LongType(), True),
@@ -87,10 +87,8 @@ def daily_without_first_row(figures: DataFrame) -> DataFrame:
 def update_hospital_daily(spark: SparkSession, landing_dir: str, location: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Fold every census file landed in ``landing_dir`` into the figures."""
-    log_path = f"{location}/changes"
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, log_path)
+        merge_rows(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{location}/figures", DAY_KEYS, ["batch"], DAY_BUCKETS)
 
     raw = stream_table(spark, landing_dir, "hosp_reports", max_files_per_trigger)
     figures = daily_figures(hospital_table(raw, drop_first=False))
@@ -99,11 +97,4 @@ def update_hospital_daily(spark: SparkSession, landing_dir: str, location: str,
 
 def read_hospital_daily(spark: SparkSession, location: str) -> DataFrame:
     """Census per county and day over every row landed so far."""
-    log = read_changes(spark, f"{location}/changes", DAY_FIGURES)
-    return daily_without_first_row(newest_per_key(log, DAY_KEYS, ["batch"]))
-
-
-def fold_hospital_daily(spark: SparkSession, location: str, upto: int | None = None) -> int | None:
-    """Snapshot the county-day figures as of batch ``upto`` (default: the
-    last stored one) so later reads skip the batches folded into it."""
-    return fold_changes(spark, f"{location}/changes", DAY_FIGURES, DAY_KEYS, ["batch"], upto)
+    return daily_without_first_row(read_merged(spark, f"{location}/figures", StructType([*DAY_FIGURES, BATCH])))

@@ -1,12 +1,10 @@
 """Current, deduplicated lab-result table kept from the lab feed as it lands.
 
-Every micro-batch reduces its own rows to the latest arrival per result id
-and appends that to the change log; reading takes the latest arrival per
-result id over the whole log.  Because "latest" is decided by ``ingested_at``
-and not by batch order, a result that lands late with an older arrival time
-never replaces a newer version, and no row is dropped for lateness.  No
-streaming state is kept, so the state store does not grow with the number of
-results; the log carries that history instead.
+Every batch is reduced to the latest arrival per result id and merged into a
+table in hash buckets.  Because "latest" is decided by ``ingested_at`` and not
+by batch order, a result that lands late with an older arrival time never
+replaces a newer version, and no row is dropped for lateness.  No streaming
+state is kept, so the state store does not grow with the number of results.
 """
 
 from __future__ import annotations
@@ -15,31 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sewercast.operators.quality import lab_results_latest
 from sewercast.sources.tables import LAB_RESULTS, stream_table
-from sewercast.streaming.changelog import (
-    fold_changes, newest_per_key, read_changes, run_until_caught_up, write_changes,
-)
+from sewercast.streaming.kept import merge_rows, read_merged, run_until_caught_up
 
 
-def update_lab_results_clean(spark: SparkSession, landing_dir: str, location: str,
-                             max_files_per_trigger: int | None = None) -> None:
-    """Fold every lab file landed in ``landing_dir`` into the clean table."""
-    log_path = f"{location}/changes"
+def merge_lab_results(batch: DataFrame, location: str) -> None:
+    """Merge a batch of arrivals into the table kept at ``location``."""
+    merge_rows(lab_results_latest(batch), f"{location}/results", ["result_id"], ["ingested_at"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_changes(lab_results_latest(batch), batch_id, log_path)
 
+def update_lab_results_clean(spark: SparkSession, landing_dir: str, location: str,
+                             max_files_per_trigger: int | None = None) -> None:
+    """Merge every lab file landed in ``landing_dir`` into the clean table."""
     stream = stream_table(spark, landing_dir, "lab_results", max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(upsert), f"{location}/checkpoint")
+    run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, _: merge_lab_results(batch, location)), f"{location}/checkpoint")
 
 
 def read_lab_results_clean(spark: SparkSession, location: str) -> DataFrame:
     """The clean table: one row per result id, its latest arrival as stored."""
-    log = read_changes(spark, f"{location}/changes", LAB_RESULTS)
-    latest = newest_per_key(log.drop("batch"), ["result_id"], ["ingested_at"])
-    return latest.select(*LAB_RESULTS.fieldNames())
-
-
-def fold_lab_results_clean(spark: SparkSession, location: str, upto: int | None = None) -> int | None:
-    """Snapshot the clean table as of batch ``upto`` (default: the last
-    stored one) so later reads skip the batches folded into it."""
-    return fold_changes(spark, f"{location}/changes", LAB_RESULTS, ["result_id"], ["ingested_at"], upto)
+    return read_merged(spark, f"{location}/results", LAB_RESULTS)

@@ -12,16 +12,15 @@ county-day, a size set by the calendar and the number of counties rather
 than by lab volume.
 
 The aggregation runs in update mode; each micro-batch hands the days it
-changed, with their full sums, to the change log.  The daily table is the
-newest sums per day.  The hand-off table depends on the whole daily table
-(county ids shift when a county appears, relative days when an earlier date
-arrives, and a day can stop passing the value filter), so after each batch it
-is rebuilt from the daily table, which is small, and written in place.
+changed, with their full sums, to be merged into the stored sums.  The
+hand-off table depends on all of them (county ids shift when a county appears,
+relative days when an earlier date arrives, and a day can stop passing the
+value filter), so after each batch it is worked out anew from the stored sums,
+which are few, and readers are switched to it in one step.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -36,11 +35,11 @@ from sewercast.operators.wastewater import (
 )
 from sewercast.sources.feeds import read_crosswalk, read_wastewater_feed
 from sewercast.sources.tables import read_table, stream_table
-from sewercast.streaming.changelog import (
-    fold_changes, newest_per_key, read_changes, run_until_caught_up, write_changes,
-)
+from sewercast.streaming.kept import BATCH, merge_rows, read_merged, read_replaced, replace_rows, run_until_caught_up
 
 DAY_KEYS = ["is_statewide", "county", "date"]
+# County-days are few, so a few files hold them.
+DAY_BUCKETS = 4
 
 DAY_SUMS = StructType([
     StructField("is_statewide", BooleanType(), True),
@@ -88,28 +87,21 @@ def _sample_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return covid_samples(lab, crosswalk)
 
 
-def read_daily(spark: SparkSession, location: str, upto: int | None = None) -> DataFrame:
-    """The daily table (with ``is_statewide``) as of batch ``upto``."""
-    log = read_changes(spark, f"{location}/changes", DAY_SUMS, upto)
-    return daily_from_sums(newest_per_key(log, DAY_KEYS, ["batch"]))
+def read_daily(spark: SparkSession, location: str) -> DataFrame:
+    """The daily table (with ``is_statewide``) over all batches merged so far."""
+    return daily_from_sums(read_merged(spark, f"{location}/sums", StructType([*DAY_SUMS, BATCH])))
 
 
-def fold_daily_sums(spark: SparkSession, location: str, upto: int | None = None) -> int | None:
-    """Snapshot the county-day sums as of batch ``upto`` (default: the last
-    stored one) so later reads and batches skip the batches folded into it."""
-    return fold_changes(spark, f"{location}/changes", DAY_SUMS, DAY_KEYS, ["batch"], upto)
+def merge_daily_sums(batch: DataFrame, batch_id: int, location: str) -> None:
+    """Merge the full sums of the county-days that a micro-batch changed."""
+    merge_rows(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{location}/sums", DAY_KEYS, ["batch"], DAY_BUCKETS)
 
 
 def update_daily_conc(spark: SparkSession, landing_dir: str, location: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Fold every lab file landed in ``landing_dir`` into the daily sums."""
-    log_path = f"{location}/changes"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, log_path)
-
+    """Merge every lab file landed in ``landing_dir`` into the daily sums."""
     sums = daily_sums(_sample_stream(spark, landing_dir, max_files_per_trigger))
-    writer = sums.writeStream.outputMode("update").foreachBatch(merge)
+    writer = sums.writeStream.outputMode("update").foreachBatch(lambda batch, n: merge_daily_sums(batch, n, location))
     run_until_caught_up(writer, f"{location}/checkpoint")
 
 
@@ -118,36 +110,23 @@ def read_daily_conc(spark: SparkSession, location: str) -> DataFrame:
     return read_daily(spark, location).select(*DAILY_COLUMNS)
 
 
-def handoff_path(location: str) -> str:
-    return f"{location}/wastewater_table"
-
-
 def update_wastewater_table(spark: SparkSession, landing_dir: str, location: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Keep the wastewater hand-off table current as lab files land.
 
-    Per micro-batch: the changed county-days are merged into the daily sums
-    (the change log), then the hand-off table is rebuilt from the daily
-    table as of that batch, which drops days that no longer pass the value
-    filter.  A replayed batch rewrites both with the same content.
+    Per micro-batch: the changed county-days are merged into the daily sums,
+    then the hand-off table is worked out from all of them, which drops days
+    that no longer pass the value filter.  A replayed batch changes nothing.
     """
-    log_path = f"{location}/changes"
-    table_path = handoff_path(location)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, log_path)
-        daily = read_daily(batch.sparkSession, location, upto=batch_id)
-        wastewater_table(daily).write.mode("overwrite").parquet(table_path)
+        merge_daily_sums(batch, batch_id, location)
+        replace_rows(wastewater_table(read_daily(batch.sparkSession, location)), f"{location}/wastewater_table")
 
     sums = daily_sums(_sample_stream(spark, landing_dir, max_files_per_trigger))
-    writer = sums.writeStream.outputMode("update").foreachBatch(merge)
-    run_until_caught_up(writer, f"{location}/checkpoint")
+    run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(merge), f"{location}/checkpoint")
 
 
 def read_wastewater_table(spark: SparkSession, location: str) -> DataFrame:
-    """The stored hand-off table; built from the empty daily table when no
-    lab file has landed yet."""
-    try:
-        return spark.read.parquet(handoff_path(location))
-    except AnalysisException:
-        return wastewater_table(read_daily(spark, location))
+    """The stored hand-off table; empty when no lab file has landed yet."""
+    table = read_replaced(spark, f"{location}/wastewater_table")
+    return wastewater_table(read_daily(spark, location)) if table is None else table

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import math
+import shutil
 from pathlib import Path
 from statistics import median
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from sewercast.operators import forecast as fc
 from sewercast.operators.calibration import calibrated_forecast, forecast_coverage
-from sewercast.plans.launches import forecast_launches
+from sewercast.plans.launches import RELAUNCHED, forecast_launches, relaunch_failed
+from sewercast.sources.tables import MODEL_RUNS
+from sewercast.streaming.kept import read_merged
 
 START = dt.date(2024, 3, 1)
 RUNS = ("run_id long, county string, start_date string, end_date string, n_samples int, n_discard_initial int, "
@@ -65,6 +68,21 @@ def test_each_launch_gets_its_own_window_draws_and_files(spark, tmp_path):
     assert Path(tmp_path, "1", "e").is_dir() and not any(Path(tmp_path, "1", "e").iterdir())
 
 
+def test_failed_runs_are_launched_again_once(spark, tmp_path, small_dir):
+    for name in ("hosp_reports", "lab_results", "sewershed_map"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    runs = spark.read.schema(MODEL_RUNS).parquet(f"{small_dir}/model_runs.parquet").orderBy("run_id").limit(1)
+    failed = runs.withColumn("status", F.lit("failed"))
+    nowhere = failed.withColumns({"run_id": F.lit(900).cast("long"), "county": F.lit("Nowhere")})
+    failed.unionByName(nowhere).write.parquet(f"{tmp_path}/model_runs.parquet")
+    kept, written = str(tmp_path / "kept"), []
+    for _ in range(2):
+        relaunch_failed(spark, str(tmp_path), str(tmp_path / "out"), kept)
+        written.append({p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*.csv")})
+        assert [r.run_id for r in read_merged(spark, kept, RELAUNCHED).collect()] == [runs.first().run_id]
+    assert len(written[0]) == len(FILES) and {p.stem for p in written[0]} == FILES and written[0] == written[1]
+
+
 def test_correlated_noise_keeps_the_true_rate_inside_its_band(spark):
     # Made-up series whose noise depends half on the day before, all growing by 2 % a day.
     rng = np.random.default_rng(4)

@@ -10,10 +10,7 @@ its commit leaves behind.
 
 from __future__ import annotations
 
-import contextlib
-import io
 import os
-import re
 import shutil
 
 import pyarrow.compute as pc
@@ -27,9 +24,9 @@ from sewercast.operators.wastewater import covid_samples, daily_weighted_conc, w
 from sewercast.sources.feeds import read_crosswalk, read_wastewater_feed
 from sewercast.sources.tables import HOSP_REPORTS, LAB_RESULTS, SEWERSHED_MAP
 from sewercast.streaming import hospital as hosp_stream
+from sewercast.streaming import kept
 from sewercast.streaming import lab as lab_stream
 from sewercast.streaming import wastewater as ww_stream
-from sewercast.streaming.changelog import read_changes
 
 
 def _split(table_dir: str, name: str, order: str, parts: int) -> list:
@@ -140,59 +137,32 @@ def test_hospital_daily_after_every_batch(spark, odd_dir, landing, tmp_path, ord
         _assert_same(hosp_stream.read_hospital_daily(spark, location), want)
 
 
-def test_folded_daily_sums_read_the_same(spark, odd_dir, landing, tmp_path):
-    location = str(tmp_path / "state")
-    pieces = _split(odd_dir, "lab_results", "ingested_at", 4)
-    landed, snapshots = [], []
-    # Out of arrival order, so folded county-days are updated again later.
-    for i, piece in enumerate([pieces[2], pieces[0], pieces[3], pieces[1]]):
-        landed.append(_land(landing, "lab_results", piece, i))
-        ww_stream.update_wastewater_table(spark, landing, location)
-        if i in (1, 2):
-            snapshots.append(ww_stream.fold_daily_sums(spark, location))
-        want = wastewater_table(_batch_wastewater(spark, landed, landing))
-        _assert_same(ww_stream.read_wastewater_table(spark, location), want)
-        _assert_same(wastewater_table(ww_stream.read_daily(spark, location)), want)
-    assert snapshots == [1, 2]
-    assert ww_stream.fold_daily_sums(spark, location, upto=2) == 2
-    # Reads start from the latest snapshot and skip the batches folded into it.
-    plan = io.StringIO()
-    with contextlib.redirect_stdout(plan):
-        read_changes(spark, f"{location}/changes", ww_stream.DAY_SUMS).explain("formatted")
-    assert re.search(r"PartitionFilters: \[[^\]]*batch[^\]]*> 2\)", plan.getvalue()), plan.getvalue()
-    # A snapshot without its completion marker, as a fold that failed while
-    # committing leaves it, is ignored.
-    ww_stream.read_daily(spark, location).limit(1).write.parquet(
-        f"{location}/changes-snapshots/upto=3")
-    _assert_same(ww_stream.read_wastewater_table(spark, location), want)
-    _assert_same(wastewater_table(ww_stream.read_daily(spark, location)), want)
-    # The table as of a batch before the snapshot is still read from the log.
-    first = wastewater_table(_batch_wastewater(spark, landed[:1], landing))
-    _assert_same(wastewater_table(ww_stream.read_daily(spark, location, upto=0)), first)
-
-
-def test_folded_lab_results_keep_latest_version(spark, odd_dir, landing, tmp_path):
-    location = str(tmp_path / "state")
-    pieces = _split(odd_dir, "lab_results", "ingested_at", 3)
-    landed = []
-    for i, piece in enumerate([pieces[2], pieces[0], pieces[1]]):
-        landed.append(_land(landing, "lab_results", piece, i))
-        lab_stream.update_lab_results_clean(spark, landing, location)
-        if i == 1:
-            assert lab_stream.fold_lab_results_clean(spark, location) == 1
-        want = lab_results_latest(spark.read.schema(LAB_RESULTS).parquet(*landed))
-        _assert_same(lab_stream.read_lab_results_clean(spark, location), want)
-
-
-def test_folded_hospital_daily_keeps_first_row_rule(spark, odd_dir, landing, tmp_path):
-    location = str(tmp_path / "state")
-    pieces = _split(odd_dir, "hosp_reports", "row_no", 3)
-    landed = []
-    # The feed's first row lands after the fold.
-    for i, piece in enumerate(pieces[1:] + pieces[:1]):
-        landed.append(_land(landing, "hosp_reports", piece, i))
-        hosp_stream.update_hospital_daily(spark, landing, location)
-        if i == 1:
-            assert hosp_stream.fold_hospital_daily(spark, location) == 1
-        raw = spark.read.schema(HOSP_REPORTS).parquet(*landed)
-        _assert_same(hosp_stream.read_hospital_daily(spark, location), daily_hospitalizations(hospital_table(raw)))
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    path, schema = str(tmp_path / "kept"), "id long, version long, text string"
+
+    def files():
+        return set(spark.read.parquet(*kept._buckets(spark, path).values()).inputFiles())
+
+    rows = spark.range(1000).selectExpr("id", "1L as version", "'a' as text")
+    kept.merge_rows(rows, path, ["id"], ["version"])
+    before, reader = files(), kept.read_merged(spark, path, rows.schema)
+    kept.merge_rows(spark.createDataFrame([(5, 2, "b"), (6, 0, "b"), (7, 2, None), (None, 1, "c")], schema), path, ["id"], ["version"])
+    after = files()
+    assert len(before) == 64 and 1 <= len(after - before) <= 4 and len(before - after) == len(after - before)
+    got = {r.id: r.text for r in kept.read_merged(spark, path, rows.schema).where("text is null or text <> 'a' or id = 6").collect()}
+    assert got == {5: "b", 6: "a", 7: None, None: "c"}
+    # A reader from before the merge still sees the table as it was.
+    assert reader.count() == 1000 and reader.where("text = 'a'").count() == 1000
+    # A version that was cut short does not count, and the next merge passes it over.
+    spark.range(1).selectExpr("id", "9L as version", "'x' as text").write.parquet(f"{path}/version=3/bucket=0")
+    kept.merge_rows(spark.createDataFrame([], schema), path, ["id"], ["version"])
+    kept.merge_rows(spark.createDataFrame([(8, 3, "d")], schema), path, ["id"], ["version"])
+    assert kept.read_merged(spark, path, rows.schema).where("text in ('x', 'd')").select("id").collect() == [(8,)]
+
+
+def test_a_replaced_table_can_become_empty(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    assert kept.read_replaced(spark, path) is None
+    for n in (3, 0, 2):
+        kept.replace_rows(spark.range(n), path)
+        assert kept.read_replaced(spark, path).count() == n
