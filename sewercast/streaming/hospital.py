@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from sewercast.operators.hospital import hospital_table
+from sewercast.operators.joins import materialized_rows
 from sewercast.sources.tables import stream_table
 from sewercast.streaming.kept import BATCH, merge_rows, read_merged, run_until_caught_up
 
@@ -88,7 +89,7 @@ def update_hospital_daily(spark: SparkSession, landing_dir: str, location: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Fold every census file landed in ``landing_dir`` into the figures."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_rows(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{location}/figures", DAY_KEYS, ["batch"], DAY_BUCKETS)
+        merge_rows(materialized_rows(batch.withColumn("batch", F.lit(batch_id).cast("long"))), f"{location}/figures", DAY_KEYS, ["batch"], DAY_BUCKETS)
 
     raw = stream_table(spark, landing_dir, "hosp_reports", max_files_per_trigger)
     figures = daily_figures(hospital_table(raw, drop_first=False))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sewercast.operators.joins import materialized_rows
 from sewercast.session import output_root
 
 BUCKETS = 64
@@ -61,10 +60,11 @@ def _next_version(spark: SparkSession, path: str) -> str:
 def merge_rows(rows: DataFrame, path: str, keys: list[str], newest: list[str], buckets: int = BUCKETS) -> None:
     """Merge ``rows`` into the table at ``path``, keeping the row with the largest ``newest`` columns per key.
 
-    Rows equal in both must be identical.  ``buckets`` must stay the same for a table."""
+    Rows equal in both must be identical.  ``buckets`` must stay the same for a table.  ``rows`` are read
+    twice, so rows that are costly to work out should be stored first."""
     spark, schema = rows.sparkSession, rows.schema
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    arrived = materialized_rows(rows.withColumn("bucket", bucket))
+    arrived = rows.withColumn("bucket", bucket)
     touched = [str(r.bucket) for r in arrived.select("bucket").distinct().collect()]
     if not touched:
         return

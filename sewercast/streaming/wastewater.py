@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from sewercast.functions.numbers import log_positive
+from sewercast.operators.joins import materialized_rows
 from sewercast.operators.wastewater import (
     DAILY_COLUMNS,
     STATEWIDE_LABEL,
@@ -94,7 +95,7 @@ def read_daily(spark: SparkSession, location: str) -> DataFrame:
 
 def merge_daily_sums(batch: DataFrame, batch_id: int, location: str) -> None:
     """Merge the full sums of the county-days that a micro-batch changed."""
-    merge_rows(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{location}/sums", DAY_KEYS, ["batch"], DAY_BUCKETS)
+    merge_rows(materialized_rows(batch.withColumn("batch", F.lit(batch_id).cast("long"))), f"{location}/sums", DAY_KEYS, ["batch"], DAY_BUCKETS)
 
 
 def update_daily_conc(spark: SparkSession, landing_dir: str, location: str,
