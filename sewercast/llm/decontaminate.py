@@ -91,14 +91,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words_each: int = WINDO
     """
     from pyspark.sql import Window
 
-    matches = stored(window_matches(docs, benchmark_windows(benchmark, words_each), words_each), "window-matches")
+    # A null id becomes a number, so that such rows find their matches again; the text's key tells them apart.
+    matches = stored(window_matches(docs, benchmark_windows(benchmark, words_each), words_each)
+                     .withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))), "window-matches")
     key = ["doc_id", "text_key"]
     ends = matches.groupBy(*key, "start").agg((F.col("start") + F.max("length")).alias("end"))
     before = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
     hits = ends.withColumn("covered", covered).groupBy(*key).agg(F.sum("covered").alias("n_hit"))
     items = matches.groupBy(*key).agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    found = hits.join(items, key).select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_key"), "n_hit", "items")
+    found = hits.join(items, key).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_hit", "items")
     rows = _documents(docs).select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     same = (F.coalesce("doc_id", F.lit(-1)) == F.col("_id")) & (F.col("text_key") == F.col("_key"))
     return rows.join(found, same, "left").select(
@@ -115,7 +117,7 @@ def benchmark_contamination_job(spark: SparkSession, table_dir: str) -> DataFram
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark window."""
+    """``docs`` without the rows whose text holds a benchmark window; null and empty texts stay."""
     bad = contamination(docs, benchmark).where("n_hit > 0").select(
         F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_key"))
     same = (F.coalesce(docs["doc_id"], F.lit(-1)) == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))

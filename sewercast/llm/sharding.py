@@ -46,7 +46,7 @@ def permute(numbers: np.ndarray, count: int, seed: int = SEED) -> np.ndarray:
 
 
 def number_rows(df: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
-    """``df`` with a gapless ``row_number`` from 0 in the order of ``order``, and the row count.
+    """``df`` with a gapless ``_row_number`` from 0 in the order of ``order``, and the row count.
 
     The rows are range-partitioned and sorted, then stored, so partition
     offsets and rows always belong together.  Only one count per partition
@@ -63,7 +63,7 @@ def number_rows(df: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
         total += n
     table = df.sparkSession.createDataFrame(offsets, "_part long, _offset long")
     numbered = placed.withColumn("_part", part).join(F.broadcast(table), "_part")
-    return numbered.withColumn("row_number", F.col("_place") + F.col("_offset")).drop("_part", "_place", "_offset"), total
+    return numbered.withColumn("_row_number", F.col("_place") + F.col("_offset")).drop("_part", "_place", "_offset"), total
 
 
 def assign_shards(df: DataFrame, order: list[str], shards: int = SHARDS, seed: int = SEED) -> DataFrame:
@@ -80,10 +80,10 @@ def assign_shards(df: DataFrame, order: list[str], shards: int = SHARDS, seed: i
     def shuffled(number: pd.Series) -> pd.Series:
         return pd.Series(permute(number.to_numpy(), total, seed))
 
-    place = numbered.withColumn("_shuffled", shuffled("row_number"))
+    place = numbered.withColumn("_shuffled", shuffled("_row_number"))
     return (place.withColumn("shard", (F.col("_shuffled") % shards).cast("int"))
             .withColumn("slot", F.floor(F.col("_shuffled") / shards).cast("long"))
-            .drop("_shuffled", "row_number"))
+            .drop("_shuffled", "_row_number"))
 
 
 def shard_documents_job(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -109,8 +109,12 @@ def token_scores(contexts: DataFrame) -> tuple[dict[str, float], float]:
         (F.col("toxic") >= ENOUGH) & (F.col("toxic") > n_toxic / 100_000))
     rows = scored.where((F.col("score") > LEAST_ODDS)).collect()
     known = {r["token"]: r["score"] for r in rows}
+    endings: dict[str, list[int]] = {}
+    for r in rows:
+        if r["token"] != r["token"][:STEM] + "*":
+            endings.setdefault(r["token"][:STEM] + "*", []).append(r["toxic"])
     for stem in [r for r in rows if r["token"].endswith("*")]:
-        own = sorted((r["toxic"] for r in rows if r["token"][:STEM] + "*" == stem["token"] != r["token"]), reverse=True)
+        own = sorted(endings.get(stem["token"], []), reverse=True)
         if sum(own[:2]) >= 0.9 * stem["toxic"]:  # one or two words, not a stem with many endings
             del known[stem["token"]]
     stems = [t[:-1] for t in known if t.endswith("*")]
@@ -124,22 +128,23 @@ def token_scores(contexts: DataFrame) -> tuple[dict[str, float], float]:
 
 def maximal_segments(words: list[str], scores: WordScores, other: float) -> list[tuple[int, int, float]]:
     """Start, end (exclusive) and score of every maximal scoring segment, in linear time."""
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum up to the end
+    # Start, end, sum before, sum up to the end, and the nearest earlier segment with a lower sum before it.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for place, score in [(i, s) for i, s in enumerate(map(scores.__getitem__, words)) if s]:
         total += other * (place - last)
         start, before = place, total
         total, last = total + score, place + 1
-        while found:
+        while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
                 break
             start, before = found[j][0], found[j][2]
             del found[j:]
-        found.append((start, last, before, total))
-    return [(start, end, high - low) for start, end, low, high in found]
+        found.append((start, last, before, total, j))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def passages(words: list[str], scores: WordScores, model: Lexicon) -> list[tuple[int, int, float]]:

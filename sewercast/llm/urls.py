@@ -23,6 +23,7 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+SUFFIX_PARTS = 5
 SAMPLE_ROWS = 20_000
 TREES = 20
 DEPTH = 4
@@ -73,16 +74,25 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     rule, verdict = fitting_rule(rules)
     ruled = with_host_and_path(pages.select("page_id", "url")).withColumns({"rule": rule, "ruled": verdict})
     sample = stored(with_lexical_features(ruled.where(F.col("ruled").isNotNull()).orderBy(F.xxhash64("url"), "url").limit(SAMPLE_ROWS))
-                    .withColumn("label", (F.col("ruled") == "allow").cast("double")), "url-sample")
+                    .withColumns({"label": (F.col("ruled") == "allow").cast("double"),
+                                  "part": F.pmod(F.xxhash64("host"), F.lit(SUFFIX_PARTS))}), "url-sample")
     blocked, allowed = sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     if not blocked or not allowed:
         return ruled.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.lit("block" if blocked else "allow")).alias("verdict"))
     # One row for each suffix in the sample, so never more than its rows.
-    suffixes = stored(sample.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_share"),
-                                                   F.log1p(F.count("*")).alias("suffix_rows")), "url-suffixes")
+    by_part = stored(sample.groupBy("suffix", "part").agg(F.sum("label").alias("own_allowed"), F.count("*").alias("own_rows")), "url-suffixes")
+    suffixes = by_part.groupBy("suffix").agg(F.sum("own_allowed").alias("allowed"), F.sum("own_rows").alias("rows"))
 
     def assembled(rows: DataFrame) -> DataFrame:
-        known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_share": 0.5, "suffix_rows": 0.0})
+        """Features of ``rows``; a sampled row learns its suffix's share from other hosts only, never from its own label."""
+        known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"allowed": 0.0, "rows": 0})
+        if "part" in rows.columns:
+            known = known.join(F.broadcast(by_part), ["suffix", "part"])
+        else:
+            known = known.withColumns({"own_allowed": F.lit(0.0), "own_rows": F.lit(0)})
+        others = F.col("rows") - F.col("own_rows")
+        known = known.withColumns({"suffix_share": (F.col("allowed") - F.col("own_allowed") + 1) / (others + 2),
+                                   "suffix_rows": F.log1p(others)})
         return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(known)
 
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(assembled(sample).select("features", "label"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sewercast.llm.boosting import fit
 from sewercast.llm.common import fold_of
 from sewercast.llm.components import connected_components
-from sewercast.llm.decontaminate import benchmark_windows, contamination, window_matches
+from sewercast.llm.decontaminate import benchmark_windows, contamination, drop_contaminated, window_matches
 from sewercast.llm.lines import drop_recurring_lines, recurring_lines, line_table
 from sewercast.llm.quality import keep_good_documents, quality_scores, fit_quality
 from sewercast.llm.sharding import assign_shards, permute
@@ -47,6 +47,11 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert assign_shards(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_sharding_keeps_a_column_named_row_number(spark):
+    rows = assign_shards(spark.range(20).selectExpr("id", "id * 7 as row_number"), ["id"], shards=3).collect()
+    assert all(r["row_number"] == 7 * r["id"] for r in rows)
+
+
 def test_fingerprints_follow_their_definition():
     text = "One two THREE four\tfive\n one Two é"
     words = re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), text.encode()))
@@ -174,6 +179,14 @@ def test_benchmark_windows_are_found_as_all_pairs_find_them(spark):
     assert contamination(frame(spark, docs), bench.limit(0)).agg({"n_hit": "sum"}).first()[0] == 0
 
 
+def test_leaks_are_found_in_rows_without_an_id(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, passage), (None, "so " + passage), (None, "nothing here"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    assert sorted(r["n_hit"] for r in contamination(docs, items).collect()) == [0, 0, 10, 10]
+    assert sorted(r["text"] or "" for r in drop_contaminated(docs, items).collect()) == ["", "nothing here"]
+
+
 def test_proximity_finds_windows_in_another_order(spark):
     bench = spark.createDataFrame([(1, "red green blue")], "item_id long, text string")
     docs = frame(spark, ["so blue red green it was", "red green blue", "red and nothing else"])
