@@ -229,6 +229,25 @@ def test_segments_match_a_search_over_all_spans():
         assert all(sum(value[a:b]) == pytest.approx(s) for a, b, s in found)
 
 
+def test_segments_are_the_best_span_and_those_beside_it():
+    rng = random.Random(8)
+    scores = {f"w{i}": rng.uniform(0.2, 3) for i in range(30)}
+
+    def by_hand(value, low, high):
+        best = max(((sum(value[i:j]), i, j) for i in range(low, high) for j in range(i + 1, high + 1)), default=(0,))
+        return [] if best[0] <= 0 else by_hand(value, low, best[1]) + [best[1:]] + by_hand(value, best[2], high)
+
+    for _ in range(60):
+        words = [rng.choice(list(scores)) if rng.random() < 0.35 else "other" for _ in range(40)]
+        found = maximal_segments(words, scores | {"other": None}, -0.8317)
+        assert [(a, b) for a, b, _ in found] == by_hand([scores.get(w, -0.8317) for w in words], 0, 40)
+
+
+def test_many_segments_take_linear_time():
+    words = ["hit", *["other"] * 9] * 100_000
+    assert len(maximal_segments(words, {"hit": 1.0, "other": None}, -0.5)) == 100_000
+
+
 def test_classifiers_judge_held_out_texts(spark):
     rng = random.Random(8)
     texts = [prose(rng, 60) + (" you rotten scoundrel " if i % 4 == 0 else " ") + prose(rng, 9) for i in range(400)]
