@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sewercast.functions.aggregates import correlation
+
 MAX_DELAY = 21
 MIN_PAIRS = 3
 # Scores closer than this are ties.
@@ -25,7 +27,8 @@ def county_delays(points: DataFrame, spans: DataFrame) -> DataFrame:
         F.col("t") <= F.col("last_t") - MAX_DELAY).select("county", "t", "y", F.explode(delays).alias("delay"))
     pairs = waste.withColumn("at", F.col("t") + F.col("delay")).join(census, ["county", "at"])
     varies = (F.min("y") < F.max("y")) & (F.min("s") < F.max("s"))
-    fits = pairs.groupBy("county", "delay").agg(F.count(F.lit(1)).alias("n"), F.when(varies, F.corr("y", "s")).otherwise(0.0).alias("r"))
+    fits = pairs.groupBy("county", "delay").agg(
+        F.count(F.lit(1)).alias("n"), F.when(varies, F.coalesce(correlation("y", "s"), F.lit(0.0))).otherwise(0.0).alias("r"))
     complete = fits.groupBy("county").agg(F.min("n").alias("m"), F.count(F.lit(1)).alias("delays")).where(
         (F.col("delays") == MAX_DELAY + 1) & (F.col("m") >= MIN_PAIRS))
     scores = fits.join(complete, "county").select("county", "delay", (F.col("m") * F.col("r")).alias("own"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sewercast.operators.delays import county_delays
 from sewercast.operators.phases import BEND, NOISE, best_bends, smoothed_signals, turning_points
+from sewercast.operators.series import signal_lead_lag
 
 START = dt.date(2024, 3, 1)
 
@@ -58,3 +59,15 @@ def test_a_known_delay_is_recovered(spark):
     got = county_delays(spark.createDataFrame(points, "county string, signal string, t int, y double"), spans)
     assert {r.county: r.delay for r in got.collect()}.keys() == {"A", "B", "Thin"}
     assert got.where(F.abs(F.col("delay") - 9) > 2).isEmpty()
+
+
+def test_a_signal_that_never_varies_has_no_correlation(spark):
+    # A made-up county whose census stays at 4 while wastewater rises.
+    points = [("Still", "hosp", t, 1.6) for t in range(1, 61)] + [("Still", "ww", t, t / 10) for t in range(1, 61)]
+    spans = spark.createDataFrame([("Still", 60)], "county string, last_t int")
+    got = county_delays(spark.createDataFrame(points, "county string, signal string, t int, y double"), spans)
+    assert [tuple(r) for r in got.collect()] == [("Still", 0)]
+    day = [START + dt.timedelta(days=i) for i in range(60)]
+    hosp = spark.createDataFrame([("Still", d, 4) for d in day], "county string, date date, hospitalizations long")
+    ww = spark.createDataFrame([("Still", d, i / 10) for i, d in enumerate(day)], "county string, date date, log_conc double")
+    assert {r.correlation for r in signal_lead_lag(hosp, ww).collect()} == {None}
