@@ -27,7 +27,7 @@ def _sums(counts: Counter, key: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], [key, "count"])
 
 
-def word_counts(docs: DataFrame, lower: bool = False) -> DataFrame:
+def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``count`` over the column ``text`` (binary), words ending at ASCII white space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +35,7 @@ def word_counts(docs: DataFrame, lower: bool = False) -> DataFrame:
         for _, texts in text_rows(batches):
             for text in texts:
                 if text:
-                    counts.update((text.lower() if lower else text).decode("utf-8", "replace").translate(SPACES).split(" "))
+                    counts.update(text.decode("utf-8", "replace").translate(SPACES).split(" "))
                 if len(counts) > HELD_ENTRIES:
                     del counts[""]
                     yield _sums(counts, "word")

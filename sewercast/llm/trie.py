@@ -19,6 +19,7 @@ from collections.abc import Callable
 import numpy as np
 
 DISCOUNT = 0.75
+TABLE_KEYS = 1 << 20
 
 
 def encoded(values: np.ndarray) -> tuple[dict[str, np.ndarray], int]:
@@ -118,6 +119,11 @@ class WordTrie:
         about = json.loads(data[8:8 + size])
         self.arrays = {name: np.frombuffer(data, kind, count, 8 + size + offset) for name, (kind, offset, count) in about["arrays"].items()}
         self.sequences = {name: decoded(self.arrays[f"{name}.low"], self.arrays[f"{name}.high"], *sizes) for name, sizes in about["levels"].items()}
+        # Commoner words have lower keys, and most are found in a table.
+        symbols = self.arrays["symbols"]
+        low = symbols[:np.searchsorted(symbols, TABLE_KEYS)]
+        self.table = np.full(int(low[-1]) + 1 if len(low) else 0, -1)
+        self.table[low] = np.arange(len(low))
 
     def _find(self, level: str, context: np.ndarray, number: np.ndarray) -> np.ndarray:
         """Nodes of the words ``number`` after ``context``; -1 if there is none."""
@@ -133,18 +139,34 @@ class WordTrie:
         return np.where(nodes >= 0, self.arrays[f"{name}.values"][self.arrays[name][nodes]], 0.0)
 
     def _numbers(self, keys: np.ndarray) -> np.ndarray:
-        symbols = self.arrays["symbols"]
-        at = np.minimum(np.searchsorted(symbols, keys), len(symbols) - 1)
-        return np.where(symbols[at] == keys, at, -1)
-
-    def log_probabilities(self, middle: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word ``last`` after the words ``first`` and ``middle``."""
-        alone = np.log10(self.single(last))
+        symbols, numbers = self.arrays["symbols"], np.full(len(keys), -1)
+        short = keys < len(self.table)
+        numbers[short] = self.table[keys[short]]
+        others = keys[~short]
+        at = np.minimum(np.searchsorted(symbols, others), len(symbols) - 1)
+        numbers[~short] = np.where(symbols[at] == others, at, -1)
+        return numbers
+
+    def chances(self, middle: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word ``last`` after the words ``first`` and ``middle``, and the share left to the word alone.
+
+        Where ``single`` gave 0 for a word, its full probability is the first
+        number plus the second times the word's own.
+        """
         if not self.arrays or not len(self.arrays["symbols"]):
-            return alone
+            return self.single(last), np.ones(len(last))
         word = self._numbers(last)
-        head = self._find("heads", np.zeros(len(middle), int), self._numbers(middle))
+        starts = np.flatnonzero(np.r_[True, np.diff(middle) != 0][:len(middle)])  # equal middle words often follow each other
+        head = np.repeat(self._find("heads", np.zeros(len(starts), int), self._numbers(middle[starts])), np.diff(np.r_[starts, len(middle)]))
         pair = self._find("pairs", head, self._numbers(first))
-        triple, after = self._find("triples", pair, word), self._find("after", head, word)
-        shorter = np.where(after >= 0, self._logs("after", after), self._logs("heads.rest", head) + alone)
-        return np.where(triple >= 0, self._logs("triples", triple), self._logs("pairs.rest", pair) + shorter)
+        triple = self._find("triples", pair, word)
+        head_rest, pair_rest = 10 ** self._logs("heads.rest", head), 10 ** self._logs("pairs.rest", pair)
+        found = 10 ** self._logs("triples", triple)
+        new = np.flatnonzero(triple < 0)
+        after = self._find("after", head[new], word[new])
+        found[new] = pair_rest[new] * np.where(after >= 0, 10 ** self._logs("after", after), head_rest[new] * self.single(last[new]))
+        return found, pair_rest * head_rest
+
+    def log_probabilities(self, middle: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word ``last`` after the words ``first`` and ``middle``."""
+        return np.log10(self.chances(middle, first, last)[0])

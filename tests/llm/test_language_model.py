@@ -7,7 +7,7 @@ import pytest
 from sewercast.llm import scoring
 from sewercast.llm.ngrams import END, START, kneser_ney_levels, word_counts
 from sewercast.llm.perplexity import HashedModel, judge_documents, repeated_words
-from sewercast.llm.scoring import score_documents
+from sewercast.llm.scoring import packed, score_documents, unpacked
 from sewercast.llm.trie import WordTrie, decoded, encoded, write_trie
 
 # Texts made up for the test.
@@ -126,6 +126,13 @@ def test_word_order_counts_and_shards_change_nothing(spark, monkeypatch):
     assert all(again[i] == pytest.approx(held[i], rel=0.02) for i in held)
 
 
+def test_packed_numbers_come_back_and_take_less_room():
+    rng = np.random.default_rng(8)
+    for values in (rng.zipf(1.5, 5000).clip(max=10 ** 6).astype(np.uint32), np.array([2 ** 63], np.uint64), np.zeros(0, np.uint8)):
+        assert (unpacked(packed(values)) == values).all()
+    assert len(packed(rng.zipf(1.5, 5000).clip(max=10 ** 6).astype(np.uint32))) < 5000 * 2
+
+
 def test_very_long_words_and_texts_take_no_longer(spark):
     docs = spark.createDataFrame([(1, "x" * 3_000_000), (2, "a b " * 300_000), (None, "a b"), (None, None)], "doc_id long, text string")
     assert sorted(r["n_tokens"] for r in score_documents(docs).collect()) == [1, 2, 3, 600_001]
