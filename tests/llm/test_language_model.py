@@ -126,6 +126,18 @@ def test_word_order_counts_and_shards_change_nothing(spark, monkeypatch):
     assert all(again[i] == pytest.approx(held[i], rel=0.02) for i in held)
 
 
+def test_unlisted_words_keep_their_own_probability(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{min(int(rng.paretovariate(0.7)), 400)}" for _ in range(40)) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {r["doc_id"]: r for r in score_documents(docs).collect()}
+    monkeypatch.setattr(scoring, "LISTED_WORDS", 20)
+    few = {r["doc_id"]: r for r in score_documents(docs).collect()}
+    for i, row in whole.items():
+        assert few[i]["n_known"] == row["n_known"] and few[i]["base_score"] == pytest.approx(row["base_score"])
+        assert few[i]["score"] == pytest.approx(row["score"], rel=0.03)
+
+
 def test_packed_numbers_come_back_and_take_less_room():
     rng = np.random.default_rng(8)
     for values in (rng.zipf(1.5, 5000).clip(max=10 ** 6).astype(np.uint32), np.array([2 ** 63], np.uint64), np.zeros(0, np.uint8)):
