@@ -49,6 +49,7 @@ def launch_draws(hosp: DataFrame, ww: DataFrame, launches: DataFrame, seed: int
     days = spans.select(named, F.col("hosp_start").alias("first_date"), F.col("last_obs").alias("last_date"),
                         F.col("last_obstime").alias("last_t"), "n_samples", "horizon")
     fits = fitted(census.select(named, "date", "hospitalizations"), levels.select(named, "date", "log_conc"), days)
+    fits.resid = common.stored(fits.resid)
     resid = fits.resid.join(broadcast_if_bounded(days.select("county", "n_samples")), "county")
     boot = common.stored(fc.bootstrap_fits(resid, fits.fits, F.col("n_samples"), seed))
     draws = fc.forecast_draws(boot, fits.resid, days, F.col("horizon"), seed).withColumnRenamed("county", "series")
