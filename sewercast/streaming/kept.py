@@ -72,8 +72,12 @@ def merge_rows(rows: DataFrame, path: str, keys: list[str], newest: list[str], b
     stored = [current[b] for b in touched if b in current]
     if stored:
         arrived = arrived.unionByName(spark.read.schema(schema).parquet(*stored).withColumn("bucket", bucket))
-    merged = newest_per_key(arrived, ["bucket", *keys], newest).select("bucket", *schema.fieldNames())
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(_next_version(spark, path))
+    newest_in_bucket(arrived, keys, newest).select("bucket", *schema.fieldNames()).write.partitionBy("bucket").parquet(_next_version(spark, path))
+
+
+def newest_in_bucket(rows: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
+    """``newest_per_key`` for rows with their ``bucket``: each is sent once, to the task that merges and writes its bucket."""
+    return newest_per_key(rows.repartition("bucket"), ["bucket", *keys], newest)
 
 
 def replace_rows(rows: DataFrame, path: str) -> None:

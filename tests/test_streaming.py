@@ -16,6 +16,7 @@ import shutil
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff_rows
 from sewercast.operators.hospital import daily_hospitalizations, hospital_table
@@ -160,6 +161,13 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert kept.read_merged(spark, path, rows.schema).where("text in ('x', 'd')").select("id").collect() == [(8,)]
 
 
+def test_a_merge_sends_every_row_once(spark):
+    rows = spark.range(1000).selectExpr("id", "1L as version", "'a' as text", "cast(id % 64 as int) as bucket")
+    merged = kept.newest_in_bucket(rows.unionByName(rows.withColumn("version", F.lit(2))), ["id"], ["version"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert merged.where("version = 2").count() == merged.count() == 1000
+
+
 def test_a_replaced_table_can_become_empty(spark, tmp_path):
     path = str(tmp_path / "kept")
     assert kept.read_replaced(spark, path) is None
