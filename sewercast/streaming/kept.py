@@ -22,6 +22,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sewercast.session import output_root
 
 BUCKETS = 64
+# Parts that the rows of a bucket are merged in, so that no task has to sort a whole one.
+SLICES = 8
 BATCH = StructField("batch", LongType(), True)
 
 
@@ -76,8 +78,9 @@ def merge_rows(rows: DataFrame, path: str, keys: list[str], newest: list[str], b
 
 
 def newest_in_bucket(rows: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
-    """``newest_per_key`` for rows with their ``bucket``: each is sent once, to the task that merges and writes its bucket."""
-    return newest_per_key(rows.repartition("bucket"), ["bucket", *keys], newest)
+    """``newest_per_key`` for rows with their ``bucket``: each is sent once, to the task that merges and writes its slice."""
+    part = F.pmod(F.shiftright(F.xxhash64(*keys), 32), F.lit(SLICES))
+    return newest_per_key(rows.withColumn("slice", part).repartition("bucket", "slice"), ["bucket", "slice", *keys], newest)
 
 
 def replace_rows(rows: DataFrame, path: str) -> None:
