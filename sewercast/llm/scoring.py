@@ -42,8 +42,9 @@ CHUNK_WORDS = 500_000
 CACHED_WORDS = 400_000
 HELD_BYTES = 64 << 20  # a task keeps this much of a shard's packed triples in memory, and more in a file of its own
 END, BEGIN = 1, 2  # keys of the marks around a text
+UNLISTED = ("row", "key", "chance", "rest")
 SCORED = pa.schema([("chunk", pa.int64()), *[(c, pa.binary()) for c in ("rows", "scores", "counts")],
-                    ("row", pa.int64()), ("key", pa.int64()), ("chance", pa.float64()), ("rest", pa.float64())])
+                    ("bucket", pa.int64()), *[(c, pa.binary()) for c in UNLISTED]])
 
 
 class Vocabulary(dict):
@@ -231,8 +232,8 @@ def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return middle[kept], first[kept], last[kept], np.add.reduceat(counts[order], new) if len(new) else counts
 
 
-def _scored(piece: dict, trie: WordTrie, words: WordList) -> Iterator[pa.RecordBatch]:
-    """Rows of a piece with their summed scores, packed; then each of its unlisted words."""
+def _scored(piece: dict, trie: WordTrie, words: WordList) -> tuple[pa.RecordBatch, tuple[np.ndarray, ...]]:
+    """Rows of a piece with their summed scores, packed; and row, key, chance and rest of each of its unlisted words."""
     middle, first, last, text = grams_of(piece)
     chance, rest = trie.chances(middle, first, last)
     rare = last >= len(words.counts)
@@ -240,23 +241,32 @@ def _scored(piece: dict, trie: WordTrie, words: WordList) -> Iterator[pa.RecordB
     own, at = np.unique(row[~rare], return_inverse=True)
     scores = np.bincount(at, np.log10(chance[~rare]), len(own)).astype(np.float32)
     sums = {"chunk": piece["chunk"], "rows": packed(np.diff(own, prepend=0).view(np.uint64)), "scores": scores.tobytes(), "counts": piece["counts"]}
-    yield pa.RecordBatch.from_pylist([sums], SCORED)
-    if rare.any():
-        found = {"row": pa.array(row[rare]), "key": pa.array(unpacked(piece["rare"]).view(np.int64)),
-                 "chance": pa.array(chance[rare]), "rest": pa.array(rest[rare])}
-        yield pa.RecordBatch.from_arrays([found.get(f.name, pa.nulls(rare.sum(), f.type)) for f in SCORED], schema=SCORED)
+    return pa.RecordBatch.from_pylist([sums], SCORED), (row[rare], unpacked(piece["rare"]).view(np.int64), chance[rare], rest[rare])
 
 
-def shard_scores(docs: DataFrame, listed: Broadcast, shards: int) -> DataFrame:
+def _by_bucket(parts: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
+    """Unlisted words packed into one row for each bucket of keys."""
+    found = [np.concatenate(c) for c in zip(*parts, strict=True)]
+    bucket = found[1] % buckets
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return pa.RecordBatch.from_pylist(
+        [{"bucket": i} | {k: packed(v[order[low:high]]) for k, v in zip(UNLISTED, found, strict=True)}
+         for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if low < high], SCORED)
+
+
+def shard_scores(docs: DataFrame, listed: Broadcast, shards: int, buckets: int) -> DataFrame:
     """What each shard adds to the scores of each ``chunk`` of ``docs``, under a trie of the texts not held out.
 
-    The probability of an unlisted word is left open: it gets a row with its
-    ``key``, and is ``chance`` plus ``rest`` times that of the word alone.
+    The probability of an unlisted word is left open: it is ``chance`` plus
+    ``rest`` times that of the word alone.  These words come packed, in rows
+    of their own, by ``bucket`` of their keys.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = listed.value
         rows = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+        unlisted, waiting = [], 0
         for _, shard in groupby(rows, itemgetter("shard")):
             with tempfile.SpooledTemporaryFile(HELD_BYTES) as held:
                 parts, size, count = [], 0, 0
@@ -274,10 +284,40 @@ def shard_scores(docs: DataFrame, listed: Broadcast, shards: int) -> DataFrame:
                 del parts, grams
                 held.seek(0)
                 for _ in range(count):
-                    yield from _scored(pickle.load(held), trie, words)
+                    sums, rare = _scored(pickle.load(held), trie, words)
+                    yield sums
+                    unlisted.append(rare)
+                    waiting += len(rare[0])
+                    if waiting > CHUNK_WORDS:
+                        yield _by_bucket(unlisted, buckets)
+                        unlisted, waiting = [], 0
+        if waiting:
+            yield _by_bucket(unlisted, buckets)
 
     return (pieces(docs, listed, shards).repartition("shard").sortWithinPartitions("shard")
-            .mapInArrow(run, "chunk long, rows binary, scores binary, counts binary, row long, key long, chance double, rest double"))
+            .mapInArrow(run, "chunk long, rows binary, scores binary, counts binary, bucket long, row binary, key binary, chance binary, rest binary"))
+
+
+def unlisted_sums(parts: DataFrame, words: DataFrame, total: float) -> DataFrame:
+    """``row`` with what its unlisted words add to its known words and both scores.
+
+    ``words`` has the training ``count`` of each such word by ``bucket`` and
+    ``key``, and ``total`` is what counts are divided by.
+    """
+
+    def run(found: pa.Table, counts: pa.Table) -> pa.Table:
+        row, key, chance, rest = (np.concatenate([np.zeros(0, "u8"), *map(unpacked, found[c].to_pylist())]) for c in UNLISTED)
+        keys, order = counts["key"].to_numpy(), np.argsort(counts["key"].to_numpy())
+        count = counts["count"].to_numpy()[order[np.searchsorted(keys, key.view(np.int64), sorter=order)]]
+        alone = (count + SMOOTHING) / total
+        rows, at = np.unique(row.view(np.int64), return_inverse=True)
+        known, base, score = (np.bincount(at, v, len(rows)) for v in (
+            count > 0, np.log10(alone), np.log10(chance.view(np.float64) + rest.view(np.float64) * alone)))
+        return pa.table({"row": rows, "rare_known": known.astype(np.int64), "rare_base": base, "rare_score": score})
+
+    summed = parts.groupBy("bucket").cogroup(words.groupBy("bucket")).applyInArrow(
+        run, "row long, rare_known long, rare_base double, rare_score double")
+    return summed.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("rare_known", "rare_base", "rare_score")])
 
 
 def text_sums(parts: DataFrame) -> DataFrame:
@@ -322,14 +362,14 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
     listed = spark.sparkContext.broadcast(WordList.of(
         found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy(), texts, n_words, distinct))
     shards = (n_words + texts) // SHARD_WORDS + 1
-    parts = stored(shard_scores(rows.drop("doc_id"), listed, shards), "shard-scores")
+    others = words.where(F.col("total") <= least)
+    buckets = (others.agg(F.sum("total")).first()[0] or 0) // SHARD_WORDS + 1
+    parts = stored(shard_scores(rows.drop("doc_id"), listed, shards, buckets), "shard-scores")
 
     total = listed.value.total
-    alone = (F.col("count") + SMOOTHING) / total
-    rare = (parts.where(F.col("key").isNotNull()).join(words.where(F.col("total") <= least), "key").groupBy("row").agg(
-        F.count_if(F.col("count") > 0).alias("rare_known"), F.sum(F.log10(alone)).alias("rare_base"),
-        F.sum(F.log10(F.col("chance") + F.col("rest") * alone)).alias("rare_score")))
-    sums = text_sums(parts.where(F.col("key").isNull()).select("chunk", "rows", "scores", "counts"))
+    rare = unlisted_sums(parts.where(F.col("bucket").isNotNull()).select("bucket", *UNLISTED),
+                         others.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "count"), total)
+    sums = text_sums(parts.where(F.col("bucket").isNull()).select("chunk", "rows", "scores", "counts"))
     return (rows.select("row", "doc_id", "held_out").join(sums, "row").join(rare, "row", "left").select(
         "doc_id", "held_out", (F.col("words") + 1).alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(bool(texts))).alias("n_known"),

@@ -138,6 +138,15 @@ def test_unlisted_words_keep_their_own_probability(spark, monkeypatch):
         assert few[i]["score"] == pytest.approx(row["score"], rel=0.03)
 
 
+def test_unlisted_words_are_sent_packed(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(50))) for i in range(40)], "doc_id long, text string")
+    kept, stored = {}, scoring.stored
+    monkeypatch.setattr(scoring, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    monkeypatch.setattr(scoring, "LISTED_WORDS", 20)
+    assert score_documents(docs).count() == 40
+    assert kept["scored-words"].count() == 2000 and kept["shard-scores"].count() < 40
+
+
 def test_packed_numbers_come_back_and_take_less_room():
     rng = np.random.default_rng(8)
     for values in (rng.zipf(1.5, 5000).clip(max=10 ** 6).astype(np.uint32), np.array([2 ** 63], np.uint64), np.zeros(0, np.uint8)):
