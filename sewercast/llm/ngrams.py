@@ -19,12 +19,12 @@ from sewercast.llm.common import stored, text_rows
 
 START, END = "\x02", "\x03"
 HELD_ENTRIES = 300_000
-# An n-gram is kept if it makes up this share of all at its level, so a level never has more than a million.
-LEAST_SHARE = 1e-6
+CHARACTERS = 1 << 20  # unseen characters share the last rest evenly
 
 
 def _sums(counts: Counter, key: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], [key, "count"])
+    names = [k.decode("utf-8", "replace") if isinstance(k, bytes) else k for k in counts]
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(counts.values(), pa.int64())], [key, "count"])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -35,21 +35,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for _, texts in text_rows(batches):
             for text in texts:
                 if text:
-                    counts.update(text.decode("utf-8", "replace").translate(SPACES).split(" "))
+                    counts.update(text.split())
                 if len(counts) > HELD_ENTRIES:
-                    del counts[""]
                     yield _sums(counts, "word")
                     counts.clear()
-        del counts[""]
         yield _sums(counts, "word")
 
     partial = docs.select("text").mapInArrow(run, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-SPACES = {c: " " for c in range(9, 14)}
-
-
 def spelled_counts(words: DataFrame, order: int) -> DataFrame:
     """``gram`` and ``count`` of all ``order`` consecutive characters in ``word``, weighted by its ``count``."""
 
@@ -87,33 +82,55 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.1), k - 0.1) for k, d in enumerate(found, 1))
 
 
-def kneser_ney_levels(words: DataFrame, order: int, least_share: float = LEAST_SHARE) -> list[Level]:
-    """Levels 1 to ``order`` of an interpolated modified Kneser-Ney model, from all of ``words``.
+def gram_levels(words: DataFrame, order: int) -> list[DataFrame]:
+    """All n-grams of 1 to ``order`` characters in ``words``, by length: ``context``, ``gram``, ``count``, ``share`` and ``rest``.
 
     The longest n-grams count as often as they occur, shorter ones by the
-    number of characters seen before them.  Rare n-grams are left out after
-    the shares are computed, and their part goes to the shorter ones, so
-    every context still adds up to one.
+    number of characters seen before them.  ``share`` is the n-gram's
+    discounted part of its context, and ``rest`` what the context leaves to
+    shorter ones.
     """
     levels = []
     counts = stored(spelled_counts(words, order), "gram-counts")
     for size in range(order, 0, -1):
-        of = [F.count_if(F.col("count") == k) for k in range(1, 5)]
-        *few, total = counts.agg(*of, F.sum("count")).first()
-        if not total:
-            levels.append(Level([], [], [], []))
-            continue
-        d1, d2, d3 = discounts(*few)
+        d1, d2, d3 = discounts(*counts.agg(*[F.count_if(F.col("count") == k) for k in range(1, 5)]).first())
         cut = F.when(F.col("count") == 1, d1).when(F.col("count") == 2, d2).otherwise(d3)
-        context = F.substring("gram", 1, size - 1).alias("context")
-        totals = counts.groupBy(context).agg(F.sum("count").alias("total"))
-        kept = (counts.where(F.col("count") >= least_share * total).select("gram", "count", context).join(totals, "context")
-                .select("context", "gram", ((F.col("count") - cut) / F.col("total")).alias("share")).toArrow())
-        rest: dict[str, float] = {}
-        contexts, grams, shares = (kept.column(i).to_pylist() for i in range(3))
-        for name, share in zip(contexts, shares, strict=True):
-            rest[name] = rest.get(name, 1.0) - share
-        levels.append(Level(grams, shares, list(rest), [max(r, 1e-9) for r in rest.values()]))
+        grams = counts.select(F.substring("gram", 1, size - 1).alias("context"), "gram", "count", cut.alias("cut"))
+        totals = grams.groupBy("context").agg(F.sum("count").alias("total"), F.sum("cut").alias("cuts"))
+        levels.append(grams.join(totals, "context").select(
+            "context", "gram", "count", ((F.col("count") - F.col("cut")) / F.col("total")).alias("share"),
+            (F.col("cuts") / F.col("total")).alias("rest")))
         if size > 1:
             counts = stored(counts.groupBy(F.substring("gram", 2, size - 1).alias("gram")).agg(F.count("*").alias("count")), "gram-counts")
     return levels[::-1]
+
+
+def gram_chances(words: DataFrame, order: int) -> DataFrame:
+    """``gram``, ``count`` and ``chance`` of all ``order`` consecutive characters in ``words``: the interpolated modified
+    Kneser-Ney probability of the last one after the others."""
+    shorter, *longer = gram_levels(words, order)
+    chances = shorter.select("gram", "count", (F.col("share") + F.col("rest") / CHARACTERS).alias("chance"))
+    for size, level in enumerate(longer, 2):
+        before = chances.select(F.col("gram").alias("end"), F.col("chance").alias("before"))
+        chances = level.withColumn("end", F.substring("gram", 2, size - 1)).join(before, "end").select(
+            "gram", "count", (F.col("share") + F.col("rest") * F.col("before")).alias("chance"))
+    return chances
+
+
+def kneser_ney_levels(words: DataFrame, order: int, least_share: float = 0.0) -> list[Level]:
+    """Levels 1 to ``order`` of the model in this process's memory, where it gives unseen words a probability too.
+
+    For a large vocabulary, ``least_share`` leaves out n-grams below that
+    share of their level; their part goes to the shorter ones, so every
+    context still adds up to one.
+    """
+    levels = []
+    for grams in gram_levels(words, order):
+        total = grams.agg(F.sum("count")).first()[0] or 0
+        kept = grams.where(F.col("count") >= least_share * total).select("context", "gram", "share").toArrow()
+        rest: dict[str, float] = {}
+        contexts, names, shares = (kept.column(i).to_pylist() for i in range(3))
+        for name, share in zip(contexts, shares, strict=True):
+            rest[name] = rest.get(name, 1.0) - share
+        levels.append(Level(names, shares, list(rest), [max(r, 1e-9) for r in rest.values()]))
+    return levels

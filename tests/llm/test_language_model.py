@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from sewercast.llm import scoring
+from sewercast.llm import perplexity, scoring
 from sewercast.llm.ngrams import END, START, kneser_ney_levels, word_counts
 from sewercast.llm.perplexity import HashedModel, judge_documents, repeated_words
 from sewercast.llm.scoring import packed, score_documents, unpacked
@@ -184,3 +184,21 @@ def test_rules_count_and_reject_noise(spark):
     assert rows[61]["base_failed"] and rows[61]["n_repeat_words"] == 12
     assert (rows[62]["n_words"], rows[62]["kept"]) == (0, False)
     assert (rows[63]["n_dup_lines"], rows[63]["word_chars"]) == (1, 2)
+
+
+def test_rare_spellings_keep_their_own_probability(spark, levels, monkeypatch):
+    docs = frame(spark, TEXTS)
+    monkeypatch.setattr(perplexity, "LISTED_GRAMS", 5)
+    monkeypatch.setattr(perplexity, "ORDER", 4)
+    few = {r["doc_id"]: r["surprise"] for r in judge_documents(docs).collect()}
+    for i, text in enumerate(TEXTS):
+        words = (text or "").split()
+        if words:
+            assert few[i] == pytest.approx(-sum(by_hand(levels, w) for w in words) / sum(len(w) + 1 for w in words), rel=1e-4)
+        else:
+            assert few[i] is None
+
+
+def test_rare_ngrams_stay_in_a_large_vocabulary(spark):
+    words = spark.createDataFrame([("the", 10_000_000), ("zq", 1)], "word string, count long")
+    assert "zq" in kneser_ney_levels(words, 2)[1].grams
