turning_points: carry fewer lines and compare them more cheaply

Symptom: Nearly all CPU time goes into the search for bends: 3,640 of 3,942 CPU seconds a GB are Python's, on the 0.01 GB input.
Evidence: On series of sf0.1, 84 % of the search went into finding the lowest of about 3,300 lines at each date. Many of them were cheap only with their last bend at a height where another line is cheaper.
Fix: Each line keeps the heights at which it is the cheapest and is dropped once it is too costly within them. Crossings take one formula without special cases, and sums of a new piece are worked out once per date, not per line. The bends found are the same.
Effect: at 1 GB of input CPU 6212 -> 3180 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 163 -> 87 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 26816 -> 15173 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 604 -> 337 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 5320 -> 3270 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 152 -> 81 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -30,27 +30,31 @@ def smoothed_signals(hosp_daily: DataFrame, ww: DataFrame) -> DataFrame:
     return counts.unionByName(levels).select("county", "signal", "date", F.percentile("y", 0.5).over(near).alias("z"))
 
 
-def _lowest(a: np.ndarray, b: np.ndarray, c: np.ndarray, most: float) -> np.ndarray:
+def _lowest(a: np.ndarray, b: np.ndarray, c: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Indexes of the parabolas ``a x^2 + b x + c`` that are the lowest of all at some x, from the first x
-    to the last at which any is at ``most``."""
-    able = np.flatnonzero(c - b * b / (4 * a) <= most)
-    a, b, c = a[able], b[able], c[able]
+    to the last at which any is at ``most``, and the first and last x at which each is.  All must reach ``most``."""
     reach, middle = np.sqrt(np.maximum(b * b - 4 * a * (c - most), 0)) / (2 * a), -b / (2 * a)
     at, end = (middle - reach).min(), (middle + reach).max()
     now = int((a * at * at + b * at + c).argmin())
-    found = [now]
+    found, starts = [now], [at]
     while True:
         da, db, dc = a - a[now], b - b[now], c - c[now]
         with np.errstate(all="ignore"):
             # The next x at which another parabola dips below the lowest one so far.
-            roots = np.where(np.abs(da) < 1e-14, np.where(db < 0, -dc / db, np.inf), (-db - np.sqrt(db * db - 4 * da * dc)) / (2 * da))
+            roots = 2 * dc / (np.sqrt(db * db - 4 * da * dc) - db)
         roots[~(roots > at)] = np.inf
         roots[now] = np.inf
         after = int(roots.argmin())
         if roots[after] > end or len(found) > 4 * len(a):
-            return able[np.unique(found)]
+            break
         now, at = after, roots[after]
         found.append(now)
+        starts.append(at)
+    low, place = np.unique(found, return_inverse=True)
+    first, last = np.full(len(low), np.inf), np.full(len(low), -np.inf)
+    np.minimum.at(first, place, starts)
+    np.maximum.at(last, place, [*starts[1:], end])
+    return low, first, last
 
 
 def best_bends(x: np.ndarray, z: np.ndarray, noise: float = NOISE, bend: float = BEND) -> list[int]:
@@ -60,46 +64,53 @@ def best_bends(x: np.ndarray, z: np.ndarray, noise: float = NOISE, bend: float =
     x = x - x[0]
     sums = {k: np.concatenate([[0.0], np.cumsum(v)]) for k, v in
             {"x": x, "xx": x * x, "z": z, "xz": x * z, "zz": z * z}.items()}
-    # Lines up to a bend at ``at``: their cost is the parabola (a, b, c) in the height there; ``before`` leads back.
+    # Lines up to a bend at ``at``: their cost is the parabola (a, b, c) in the height there, and each is the
+    # cheapest only at heights from ``first`` to ``last``; ``before`` leads back.
     at, before = np.zeros(1, int), [-1]
     a, b, c = np.ones(1), np.array([-2 * z[0]]), np.array([z[0] ** 2])
     alive, places = np.zeros(1, int), [0]
     a, b, c = a / noise**2, b / noise**2, c / noise**2
+    first, last = np.array([-np.inf]), np.array([np.inf])
     for t in range(1, n):
-        s = at
-        span = x[t] - x[s]
-        part = {k: v[t + 1] - v[s + 1] for k, v in sums.items()}
-        m = t - s
-        # Sums over the new piece of w, w^2, zw for the weight w of the height at t, from 0 at s to 1.
-        w = (part["x"] - m * x[s]) / span
-        ww = (part["xx"] - 2 * x[s] * part["x"] + m * x[s] ** 2) / span**2
-        zw = (part["xz"] - x[s] * part["z"]) / span
-        cross, own, lone = 2 * (w - ww), m - 2 * w + ww, -2 * (part["z"] - zw)
-        full, half = own / noise**2 + a, lone / noise**2 + b
-        cross = cross / noise**2
-        new_a = ww / noise**2 - cross**2 / (4 * full)
-        new_b = -2 * zw / noise**2 - cross * half / (2 * full)
-        new_c = part["zz"] / noise**2 + c - half**2 / (4 * full)
+        # Sums over a new piece from each earlier date of w, w^2, zw for the weight w of the height at t, from 0 there to 1.
+        s, m = x[:t], t - np.arange(t)
+        span = x[t] - s
+        part = {k: v[t + 1] - v[1:t + 1] for k, v in sums.items()}
+        w = (part["x"] - m * s) / span
+        ww = (part["xx"] - 2 * s * part["x"] + m * s**2) / span**2
+        zw = (part["xz"] - s * part["z"]) / span
+        # Each line takes those from its last bend.
+        own, cross, lone, ww, zw, zz = (v[at] / noise**2 for v in (
+            m - 2 * w + ww, 2 * (w - ww), -2 * (part["z"] - zw), ww, zw, part["zz"]))
+        full, half = own + a, lone + b
+        new_a = ww - cross**2 / (4 * full)
+        new_b = -2 * zw - cross * half / (2 * full)
+        new_c = zz + c - half**2 / (4 * full)
         least = new_c - new_b**2 / (4 * new_a)
         if t == n - 1:
-            last, bends = int(alive[least.argmin()]), []
-            while last > 0:
-                bends.append(places[last])
-                last = before[last]
+            line, bends = int(alive[least.argmin()]), []
+            while line > 0:
+                bends.append(places[line])
+                line = before[line]
             return bends[::-1]
+        best = least.min() + 1e-6
+        # If a line would have its last bend at a height where another is cheaper, only its cost with that
+        # bend kept between ``first`` and ``last`` counts.
+        height = (cross * new_b / (2 * new_a) - half) / (2 * full)
+        least = least + (full - cross**2 / (4 * ww)) * (height - np.clip(height, first, last)) ** 2
         # Two more bends lead from the best line to any other, and one if that bends here anyway, so a
         # line that is worse by more never wins.
-        best = least.min() + 1e-6
-        keep = least <= best + 2 * price
-        low = _lowest(new_a[keep], new_b[keep], new_c[keep], best + price)
-        ids = np.arange(len(places), len(places) + len(low))
-        before += alive[keep][low].tolist()
+        keep, able = least <= best + 2 * price, np.flatnonzero(least <= best + price)
+        low, low_first, low_last = _lowest(new_a[able], new_b[able], new_c[able], best + price)
+        low = able[low]
+        before += alive[low].tolist()
+        alive = np.concatenate([alive[keep], np.arange(len(places), len(places) + len(low))])
         places += [t] * len(low)
         at = np.concatenate([at[keep], np.full(len(low), t)])
-        alive = np.concatenate([alive[keep], ids])
-        a = np.concatenate([a[keep], new_a[keep][low]])
-        b = np.concatenate([b[keep], new_b[keep][low]])
-        c = np.concatenate([c[keep], new_c[keep][low] + price])
+        first, last = np.concatenate([first[keep], low_first]), np.concatenate([last[keep], low_last])
+        a = np.concatenate([a[keep], new_a[low]])
+        b = np.concatenate([b[keep], new_b[low]])
+        c = np.concatenate([c[keep], new_c[low] + price])
     return []
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sewercast.operators.delays import county_delays
-from sewercast.operators.phases import BEND, NOISE, best_bends, smoothed_signals, turning_points
+from sewercast.operators.phases import BEND, NOISE, _lowest, best_bends, smoothed_signals, turning_points
 from sewercast.operators.series import signal_lead_lag
 
 START = dt.date(2024, 3, 1)
@@ -30,6 +30,20 @@ def test_bends_are_the_best_of_all_choices():
         assert _cost(x, z, best_bends(x, z)) <= best + 1e-7
 
 
+def test_lines_are_kept_with_the_heights_at_which_they_are_cheapest():
+    # x^2 is the lowest up to about 1.16, (x - 2)^2 / 2 + 1 from there on, and the third nowhere.
+    low, first, last = _lowest(np.array([1.0, 0.5, 1.0]), np.array([0.0, -2.0, 0.0]), np.array([0.0, 3.0, 0.5]), 4.0)
+    cross = math.sqrt(10) - 2
+    assert low.tolist() == [0, 1]
+    assert np.allclose(first, [-2, cross]) and np.allclose(last, [cross, 2 + math.sqrt(6)])
+
+
+def test_series_without_a_county_is_cut_too(spark):
+    levels = spark.createDataFrame([(None, "ww", START + dt.timedelta(days=i), float(i)) for i in (0, 1, 5)],
+                                   "county string, signal string, date date, z double")
+    assert [(r.county, r.phase, round(r.growth_rate, 9)) for r in turning_points(levels).collect()] == [(None, 1, 1.0)]
+
+
 def test_turns_of_a_wave_are_found_within_three_days(spark):
     # A made-up wave that peaks on day 60 and ends on day 130.
     rng = np.random.default_rng(1)
