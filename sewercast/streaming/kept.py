@@ -62,18 +62,20 @@ def _next_version(spark: SparkSession, path: str) -> str:
 def merge_rows(rows: DataFrame, path: str, keys: list[str], newest: list[str], buckets: int = BUCKETS) -> None:
     """Merge ``rows`` into the table at ``path``, keeping the row with the largest ``newest`` columns per key.
 
-    Rows equal in both must be identical.  ``buckets`` must stay the same for a table.  ``rows`` are read
-    twice, so rows that are costly to work out should be stored first."""
+    Rows equal in both must be identical.  ``buckets`` must stay the same for a table.  Once the table has rows,
+    ``rows`` are read twice, first to find the buckets they touch, so rows that are costly to work out should
+    be stored first."""
     spark, schema = rows.sparkSession, rows.schema
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     arrived = rows.withColumn("bucket", bucket)
-    touched = [str(r.bucket) for r in arrived.select("bucket").distinct().collect()]
-    if not touched:
-        return
     current = _buckets(spark, path)
-    stored = [current[b] for b in touched if b in current]
-    if stored:
-        arrived = arrived.unionByName(spark.read.schema(schema).parquet(*stored).withColumn("bucket", bucket))
+    if current:
+        touched = [str(r.bucket) for r in arrived.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = [current[b] for b in touched if b in current]
+        if stored:
+            arrived = arrived.unionByName(spark.read.schema(schema).parquet(*stored).withColumn("bucket", bucket))
     newest_in_bucket(arrived, keys, newest).select("bucket", *schema.fieldNames()).write.partitionBy("bucket").parquet(_next_version(spark, path))
 
 

@@ -161,6 +161,23 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert kept.read_merged(spark, path, rows.schema).where("text in ('x', 'd')").select("id").collect() == [(8,)]
 
 
+def test_the_first_merge_reads_its_rows_once(spark, tmp_path):
+    path, read, schema = str(tmp_path / "kept"), spark.sparkContext.accumulator(0), "id long, version long"
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    kept.merge_rows(spark.createDataFrame([], schema), path, ["id"], ["version"])
+    assert kept.read_merged(spark, path, spark.createDataFrame([], schema).schema).isEmpty()
+    rows = spark.createDataFrame([(i % 90 or None, i) for i in range(100)], schema).mapInPandas(counted, schema)
+    kept.merge_rows(rows, path, ["id"], ["version"])
+    assert read.value == 100
+    got = {r.id: r.version for r in kept.read_merged(spark, path, rows.schema).collect()}
+    assert got == {i % 90 or None: i for i in range(100)}
+
+
 def test_a_merge_sends_every_row_once(spark):
     rows = spark.range(1000).selectExpr("id", "1L as version", "'a' as text", "cast(id % 64 as int) as bucket")
     merged = kept.newest_in_bucket(rows.unionByName(rows.withColumn("version", F.lit(2))), ["id"], ["version"])
